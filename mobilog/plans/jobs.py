@@ -436,6 +436,6 @@ def daily_warehouse_run(spark: SparkSession, root: str, day="2026-04-15") -> Dat
 
 
 def backfill_date_range(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END,
-                        days_per_job: int = 7) -> DataFrame:
+                        days_per_job: int = 31) -> DataFrame:
     """Backfill the chain over [start, end] into a fresh warehouse; rows per day and table."""
     return warehouse.backfill(spark, root, scratch_path(spark, "warehouse"), start, end, days_per_job)
