@@ -21,18 +21,38 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mobilog.operators.activity import daily_active
 from mobilog.operators.events import clean_events, split_sessions
 from mobilog.operators.geo import build_geo_dimension, enrich_geo, new_dimension_rows, resolve_geo_misses
 from mobilog.operators.retention import new_devices
 from mobilog.operators.traffic import session_summary
-from mobilog.schemas import GEO_DIMENSION
+from mobilog.schemas import DETAIL_EVENT, GEO_DIMENSION, RAW_EVENT, SPLIT_EVENT
 from mobilog.sources.sinks import append_rows, create_table, overwrite_days, path_exists
 from mobilog.sources.tables import day_range, parse_day, read_table
 
 TABLES = ["washed", "split", "detail", "sessions", "active_day", "new_device"]
 
+SESSION_SCHEMA = T.StructType([
+    T.StructField("deviceid", T.StringType()), T.StructField("newsessionid", T.StringType()),
+    T.StructField("province", T.StringType()), T.StructField("city", T.StringType()),
+    T.StructField("district", T.StringType()), T.StructField("devicetype", T.StringType()),
+    T.StructField("enter_url", T.StringType()), T.StructField("session_time", T.LongType()),
+    T.StructField("dt", T.DateType())])
+
+# Schemas of the written tables, so an empty table still reads.
+TABLE_SCHEMAS = {
+    "washed": RAW_EVENT,
+    "split": SPLIT_EVENT,
+    "detail": DETAIL_EVENT,
+    "sessions": SESSION_SCHEMA,
+    "active_day": T.StructType([T.StructField("deviceid", T.StringType()), T.StructField("dt", T.DateType())]),
+    "new_device": T.StructType([T.StructField("deviceid", T.StringType()), T.StructField("create_date", T.DateType()),
+                                T.StructField("dt", T.DateType())]),
+    "_progress": T.StructType([T.StructField("dt", T.DateType())]),
+}
+
 
 class Warehouse:
     """Locations of the input tables (``source``) and the written tables (``root``)."""
@@ -49,7 +69,7 @@ class Warehouse:
         return read_table(self.spark, self.source, name)
 
     def read(self, table: str, days=None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(table))
+        df = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
         if days is not None:
             df = df.where(F.col("dt").isin(sorted(days)))
         return df

@@ -35,7 +35,7 @@ def overwrite_days(df: DataFrame, path: str, days, column: str = "dt") -> None:
     scoped = df.where(F.col(column).isin(days))
     (scoped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
-    written = {r[0] for r in spark.read.parquet(path).where(F.col(column).isin(days))
+    written = {r[0] for r in spark.read.schema(df.schema).parquet(path).where(F.col(column).isin(days))
                .select(column).distinct().collect()}
     empty = spark.createDataFrame([], df.drop(column).schema)
     for day in days:
