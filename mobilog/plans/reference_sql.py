@@ -481,3 +481,17 @@ REFERENCE_SQL = {
     "first_touch_attribution_on_detail": FIRST_TOUCH_ATTRIBUTION_ON_DETAIL,
     "attribution_touch_summary": ATTRIBUTION_TOUCH_SUMMARY,
 }
+
+
+# Streaming jobs end equal to their batch counterparts once all input is consumed.
+STREAMING_REFERENCE_SQL = {
+    "streaming_event_wash": WASH_EVENT_LOG,
+    "streaming_session_split": SPLIT_EVENT_SESSIONS,
+    "streaming_session_summary": SESSION_AGGREGATION_DAILY,
+    "streaming_daily_active_devices": DAILY_ACTIVE_DEVICES,
+    "streaming_new_device_detection": NEW_DEVICE_REGISTRATION,
+    "streaming_geo_enrichment": ENRICH_EVENT_DETAIL,
+    "streaming_funnel_progress": BUY_FUNNEL_PROGRESS,
+    "streaming_first_touch_attribution": FIRST_TOUCH_ATTRIBUTION,
+    "streaming_event_type_counts": EVENT_TYPE_DAILY_COUNTS,
+}

@@ -21,26 +21,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def overwrite_days(df: DataFrame, path: str, days, column: str = "dt") -> None:
-    """Write ``df`` partitioned by ``column``, replacing exactly ``days``.
+def overwrite_partitions(df: DataFrame, path: str, values, column: str) -> None:
+    """Write ``df`` partitioned by ``column``, replacing exactly the partitions ``values``.
 
-    Days with rows are replaced by a dynamic partition overwrite; a processed
-    day that now has no rows is overwritten with an empty partition so stale
-    rows from an earlier run cannot survive.
+    Values with rows are replaced by a dynamic partition overwrite; a listed
+    value that now has no rows is overwritten with an empty partition so stale
+    rows from an earlier run cannot survive.  Other partitions are untouched.
     """
     spark = df.sparkSession
-    days = sorted({parse_day(d) for d in days})
-    if not days:
+    values = sorted(set(values))
+    if not values:
         return
-    scoped = df.where(F.col(column).isin(days))
+    scoped = df.where(F.col(column).isin(values))
     (scoped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
-    written = {r[0] for r in spark.read.schema(df.schema).parquet(path).where(F.col(column).isin(days))
+    written = {r[0] for r in spark.read.schema(df.schema).parquet(path).where(F.col(column).isin(values))
                .select(column).distinct().collect()}
     empty = spark.createDataFrame([], df.drop(column).schema)
-    for day in days:
-        if day not in written:
-            empty.write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+    for value in values:
+        if value not in written:
+            text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+            empty.write.mode("overwrite").parquet(f"{path}/{column}={text}")
+
+
+def overwrite_days(df: DataFrame, path: str, days, column: str = "dt") -> None:
+    """Replace exactly the processed ``days`` of a table partitioned by day."""
+    overwrite_partitions(df, path, {parse_day(d) for d in days}, column)
 
 
 def overwrite_partition(df: DataFrame, path: str, day, column: str = "dt") -> None:
