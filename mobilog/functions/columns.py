@@ -13,6 +13,7 @@ MS_PER_DAY = 86_400_000
 
 # The 32 characters of the standard geohash alphabet, in value order.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
+_BASE32_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 
 
 def _col(c) -> Column:
@@ -91,6 +92,7 @@ def geohash5(lat="latitude", lon="longitude") -> Column:
     # Interleave: lon bit 12, lat bit 11, lon bit 11, ...; pad latitude with a low
     # zero bit to 13 bits, interleave 26 bits, then drop the padding bit.
     code = F.shiftright(F.shiftleft(_spread_bits(lon_idx), 1).bitwiseOR(_spread_bits(F.shiftleft(lat_idx, 1))), 1)
-    chars = [F.substr(F.lit(GEOHASH_ALPHABET), F.shiftright(code, 20 - 5 * i).bitwiseAND(F.lit(31)) + F.lit(1), F.lit(1))
-             for i in range(5)]
-    return F.when(valid_point(lat, lon), F.concat(*chars))
+    # Base-32 digits of the code (0-9a-v), padded to five and respelled in the
+    # geohash alphabet: one evaluation of the code instead of one per character.
+    digits = F.lpad(F.conv(code.cast("string"), 10, 32), 5, "0")
+    return F.when(valid_point(lat, lon), F.translate(F.lower(digits), _BASE32_DIGITS, GEOHASH_ALPHABET))

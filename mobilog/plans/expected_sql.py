@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
 
 Each constant computes the same result as the job of the same name in
 ``mobilog.plans.jobs``, over views named like the input tables.  The SQL is
@@ -437,8 +437,8 @@ SELECT attributed_event, count(*) AS conversions, count(DISTINCT deviceid) AS de
 FROM a GROUP BY attributed_event"""
 
 
-# Job name -> reference SQL, for the jobs that have one.
-REFERENCE_SQL = {
+# Job name -> expected-result SQL, for the jobs that have one.
+EXPECTED_SQL = {
     "wash_event_log": WASH_EVENT_LOG,
     "split_event_sessions": SPLIT_EVENT_SESSIONS,
     "scan_event_partitions": SCAN_EVENT_PARTITIONS,
@@ -484,7 +484,7 @@ REFERENCE_SQL = {
 
 
 # Streaming jobs end equal to their batch counterparts once all input is consumed.
-STREAMING_REFERENCE_SQL = {
+STREAMING_EXPECTED_SQL = {
     "streaming_event_wash": WASH_EVENT_LOG,
     "streaming_session_split": SPLIT_EVENT_SESSIONS,
     "streaming_session_summary": SESSION_AGGREGATION_DAILY,

@@ -439,3 +439,30 @@ def backfill_date_range(spark: SparkSession, root: str, start=WINDOW_START, end=
                         days_per_job: int = 31) -> DataFrame:
     """Backfill the chain over [start, end] into a fresh warehouse; rows per day and table."""
     return warehouse.backfill(spark, root, scratch_path(spark, "warehouse"), start, end, days_per_job)
+
+
+# ---------------------------------------------------------------- models
+
+def churn_risk_scoring(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Risk that each recently active device falls silent over the next two weeks."""
+    from mobilog.operators import prediction
+
+    clean = _clean(spark, root)
+    daily = prediction.daily_device_activity(clean)
+    snap = _snapshot(spark, root).groupBy("deviceid").agg(F.min("first_login").alias("_fl"))
+    reg = read_table(spark, root, "device_registry").groupBy("deviceid").agg(F.min("create_date").alias("_cd"))
+    seen = daily.groupBy("deviceid").agg(F.min("dt").alias("_fd"))
+    first_seen = (seen.join(snap, "deviceid", "left").join(reg, "deviceid", "left")
+                  .select("deviceid", F.least("_fd", "_fl", "_cd").alias("first_seen")))
+    return prediction.churn_scores(daily, first_seen, start, end)
+
+
+def new_device_return_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each newly registered device comes back the next day."""
+    from mobilog.operators import prediction
+
+    return prediction.return_predictions(_window_clean(spark, root), _registry(spark, root))
+
+
+def _window_clean(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    return _clean(spark, root).where(F.col("dt").between(F.lit(parse_day(start)), F.lit(parse_day(end))))
