@@ -77,22 +77,34 @@ def _spread_bits(v: Column) -> Column:
     return v
 
 
+def _cell_index(value: Column, offset: float, span: float, cells: int) -> Column:
+    # Multiplying by a power of two is exact and the division is correctly
+    # rounded, so a value exactly on a cell edge lands on it; the top edge
+    # (the maximum value) belongs to the last cell.
+    x = F.floor((value + F.lit(offset)) * F.lit(float(cells)) / F.lit(span)).cast("long")
+    return x - (x >= F.lit(cells)).cast("long")
+
+
 def geohash5(lat="latitude", lon="longitude") -> Column:
     """Standard five-character geohash of a point rounded to six decimals.
 
     Longitude takes 13 bits and latitude 12, interleaved longitude first; each
     bit halves the interval and takes the upper half at or above the midpoint.
     Null when either coordinate is null, NaN or out of range.
+
+    Unusable points are turned into nulls first and every later step passes
+    nulls through, so the whole expression has no conditional branch and
+    Spark evaluates each shared part once per row.
     """
-    la, lo = round6(lat), round6(lon)
-    # Cell index along each axis.  Multiplying by a power of two is exact and the
-    # division is correctly rounded, so a value exactly on a cell edge lands on it.
-    lon_idx = F.least(F.floor((lo + F.lit(180.0)) * F.lit(8192.0) / F.lit(360.0)), F.lit(8191)).cast("long")
-    lat_idx = F.least(F.floor((la + F.lit(90.0)) * F.lit(4096.0) / F.lit(180.0)), F.lit(4095)).cast("long")
+    ok = valid_point(lat, lon)
+    la = F.when(ok, round6(lat))
+    lo = F.when(ok, round6(lon))
+    lon_idx = _cell_index(lo, 180.0, 360.0, 8192)
+    lat_idx = _cell_index(la, 90.0, 180.0, 4096)
     # Interleave: lon bit 12, lat bit 11, lon bit 11, ...; pad latitude with a low
     # zero bit to 13 bits, interleave 26 bits, then drop the padding bit.
     code = F.shiftright(F.shiftleft(_spread_bits(lon_idx), 1).bitwiseOR(_spread_bits(F.shiftleft(lat_idx, 1))), 1)
     # Base-32 digits of the code (0-9a-v), padded to five and respelled in the
-    # geohash alphabet: one evaluation of the code instead of one per character.
+    # geohash alphabet.
     digits = F.lpad(F.conv(code.cast("string"), 10, 32), 5, "0")
-    return F.when(valid_point(lat, lon), F.translate(F.lower(digits), _BASE32_DIGITS, GEOHASH_ALPHABET))
+    return F.translate(F.lower(digits), _BASE32_DIGITS, GEOHASH_ALPHABET)

@@ -18,6 +18,8 @@ from mobilog.schemas import GEO_DIMENSION_COLUMNS, UNKNOWN_PLACE
 # A cell-keyed dimension holds at most 32**5 rows; it is broadcast only when a
 # count shows it is below this many rows, otherwise the join shuffles.
 DIMENSION_BROADCAST_ROWS = 2_000_000
+# Stored replies (one row per point) are broadcast below this many rows.
+REPLY_BROADCAST_ROWS = 1_000_000
 
 
 def flatten_areas(areas: DataFrame, root_parent: int = 0) -> DataFrame:
@@ -67,9 +69,9 @@ def cell_names(dim: DataFrame) -> DataFrame:
 def reply_names(replies: DataFrame) -> DataFrame:
     """One row per replied point with a province: its smallest (province, city, district)."""
     return (replies.where(F.col("province").isNotNull())
-            .groupBy(F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
+            .groupBy(F.col("latitude").alias("_r_lat"), F.col("longitude").alias("_r_lon"))
             .agg(F.min(F.struct("province", "city", "district")).alias("_n"))
-            .select("_lat", "_lon", F.col("_n.province").alias("r_province"),
+            .select("_r_lat", "_r_lon", F.col("_n.province").alias("r_province"),
                     F.col("_n.city").alias("r_city"), F.col("_n.district").alias("r_district")))
 
 
@@ -109,14 +111,32 @@ def enrich_geo_classified(events: DataFrame, dim: DataFrame | None, replies: Dat
               .withColumn("d_province", F.lit(None).cast("string"))
               .withColumn("d_city", F.lit(None).cast("string"))
               .withColumn("d_district", F.lit(None).cast("string")))
+    answers = reply_names(replies)
+    small_answers = sized_broadcast(answers, REPLY_BROADCAST_ROWS)
+    if small_answers is not answers:
+        # Few stored replies (checked): one pass with both lookups broadcast.
+        joined = ev.join(small_answers, (F.col("_lat") == F.col("_r_lat")) & (F.col("_lon") == F.col("_r_lon"))
+                         & F.col("_hit").isNull(), "left")
+        src = (F.when(~F.col("_ok"), F.lit("no_point")).when(F.col("_hit").isNotNull(), F.lit("dimension"))
+               .when(F.col("r_province").isNotNull(), F.lit("reply")).otherwise(F.lit("unknown")))
+
+        def pick(dim_col, reply_col):
+            return (F.when(F.col("geo_source") == "dimension", F.col(dim_col))
+                    .when(F.col("geo_source") == "reply", F.col(reply_col))
+                    .when(F.col("geo_source") == "unknown", F.lit(unknown)))
+
+        return (joined.withColumn("geo_source", src)
+                .select(*cols, pick("d_province", "r_province").alias("province"),
+                        pick("d_city", "r_city").alias("city"), pick("d_district", "r_district").alias("district"),
+                        "geo_source"))
     named = (ev.where(~F.col("_ok") | F.col("_hit").isNotNull())
              .select(*cols,
                      F.col("d_province").alias("province"), F.col("d_city").alias("city"),
                      F.col("d_district").alias("district"),
                      F.when(F.col("_ok"), F.lit("dimension")).otherwise(F.lit("no_point")).alias("geo_source")))
     misses = ev.where(F.col("_ok") & F.col("_hit").isNull()).select(*cols, "_lat", "_lon")
-    answers = reply_names(replies)
-    resolved = misses.join(answers, ["_lat", "_lon"], "left")
+    resolved = misses.join(answers.withColumnRenamed("_r_lat", "_lat").withColumnRenamed("_r_lon", "_lon"),
+                           ["_lat", "_lon"], "left")
     hit = F.col("r_province").isNotNull()
     resolved = resolved.select(
         *cols,
@@ -147,7 +167,7 @@ def resolve_geo_misses(events: DataFrame, dim: DataFrame, replies: DataFrame,
     cells = dim.where(F.col("geohash5").isNotNull()).select(F.col("geohash5").alias("_cell")).distinct()
     miss = pts.join(sized_broadcast(cells, DIMENSION_BROADCAST_ROWS), "_cell", "left_anti")
     answers = reply_names(replies)
-    out = miss.join(answers, (miss["latitude"] == answers["_lat"]) & (miss["longitude"] == answers["_lon"]), "left")
+    out = miss.join(answers, (miss["latitude"] == answers["_r_lat"]) & (miss["longitude"] == answers["_r_lon"]), "left")
     hit = F.col("r_province").isNotNull()
     return out.select(
         "latitude", "longitude",

@@ -57,3 +57,19 @@ def test_dimension_and_enrichment(spark):
     added = grown.subtract(dim).collect()
     assert [(r.province, r.street, r.latitude) for r in added] == [("X", None, 42.6)]
     assert grow_geo_dimension(grown, misses).count() == grown.count()
+
+
+def test_large_reply_tables_take_the_shuffle_path(spark, monkeypatch):
+    from mobilog.operators import geo as geo_module
+    from mobilog.plans import jobs
+    from tests.conftest import data_dir
+
+    from tests.compare import spark_rows
+
+    root = data_dir("odd")
+    fast = spark_rows(jobs.geo_miss_daily_report(spark, root))
+    detail_fast = spark_rows(jobs.enrich_event_detail(spark, root))
+    monkeypatch.setattr(geo_module, "REPLY_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(geo_module, "DIMENSION_BROADCAST_ROWS", 0)
+    assert spark_rows(jobs.geo_miss_daily_report(spark, root)) == fast
+    assert spark_rows(jobs.enrich_event_detail(spark, root)) == detail_fast
