@@ -76,55 +76,70 @@ def active_range_backfill(start: DataFrame, active: DataFrame, as_of, start_day=
     """Snapshot ``as_of`` from a start snapshot and all daily activity, in one pass.
 
     Equals applying ``active_range_step`` for every day after the start
-    snapshot's day up to ``as_of`` in order.  Runs of the start snapshot that
-    are open are extended by the activity run beginning on the first day (or
-    closed on the snapshot day), every other activity run becomes a new range,
-    and a range survives when it ends within the carry window or is the
-    device's latest range begun before ``as_of``.
+    snapshot's day up to ``as_of`` in order (see ``active_range_snapshots``).
     """
-    f = parse_day(as_of)
-    F_ = F.lit(f)
+    return active_range_snapshots(start, active, as_of, as_of, start_day)
+
+
+def active_range_snapshots(start: DataFrame, active: DataFrame, first_day, last_day, start_day=None) -> DataFrame:
+    """Every daily snapshot from ``first_day`` to ``last_day``, in one job.
+
+    Equals rolling ``active_range_step`` forward one day at a time from the
+    start snapshot.  Candidate ranges are the start snapshot's rows and the
+    runs of consecutive active days; as of a day D, an open start range is
+    extended by the run that begins on the first day (or closed on the start
+    snapshot's day), runs not absorbed that way are new ranges (open while
+    they reach D), and a range is present when it ends within the carry
+    window or is the device's latest range begun before D.  New ranges take
+    the smallest first_login among the device's start rows still present the
+    day before its first new range, which does not depend on D.  Each
+    candidate fans out only to the days from its start to ``last_day``.
+    """
+    first, last = parse_day(first_day), parse_day(last_day)
     s0 = start.select("deviceid", "first_login", "start_dt", "end_dt", "dt").distinct()
     if start_day is None:
         start_day = s0.agg(F.max("dt")).first()[0]
     w0 = F.date_add(F.lit(parse_day(start_day)), 1)
     s0 = s0.drop("dt").distinct()
-    acts = active.where((F.col("dt") >= w0) & (F.col("dt") <= F_))
-    islands = activity_islands(acts)
+    last_lit = F.lit(last)
+    islands = activity_islands(active.where((F.col("dt") >= w0) & (F.col("dt") <= last_lit)))
     first_island = (islands.where(F.col("start_dt") == w0)
                     .select("deviceid", F.col("end_dt").alias("_ext_end")))
     dev0 = s0.groupBy("deviceid").agg(
         F.max((F.col("end_dt") == _open()).cast("int")).alias("_open0"),
         F.max("start_dt").alias("_latest0"))
-    # Start-snapshot rows as of as_of: open ones close on the day before the
-    # first inactive day, or stay open when activity reaches as_of.
-    upd = (s0.join(first_island, "deviceid", "left")
-           .withColumn("end_dt", F.when(F.col("end_dt") != _open(), F.col("end_dt"))
-                       .when(F.col("_ext_end").isNull(), F.date_sub(w0, 1))
-                       .when(F.col("_ext_end") >= F_, _open())
-                       .otherwise(F.col("_ext_end")))
-           .join(dev0, "deviceid"))
-    # Activity runs not absorbed by an open start range become new ranges.
+    start_rows = s0.join(first_island, "deviceid", "left").join(dev0, "deviceid")
     runs = (islands.join(dev0.select("deviceid", "_open0"), "deviceid", "left")
-            .where(~((F.col("start_dt") == w0) & (F.coalesce(F.col("_open0"), F.lit(0)) == 1)))
-            .withColumn("end_dt", F.when(F.col("end_dt") >= F_, _open()).otherwise(F.col("end_dt"))))
+            .where(~((F.col("start_dt") == w0) & (F.coalesce(F.col("_open0"), F.lit(0)) == 1))))
     t1 = runs.groupBy("deviceid").agg(F.min("start_dt").alias("_t1"))
-    # first_login of new ranges: the smallest first_login among the device's
-    # start rows still present the day before its first new range.
-    present = (upd.join(t1, "deviceid")
+    # Start rows' end once closed (open rows close on the day before the first
+    # inactive day, which precedes any new range).
+    closed_end = (F.when(F.col("end_dt") != _open(), F.col("end_dt"))
+                  .when(F.col("_ext_end").isNull(), F.date_sub(w0, 1)).otherwise(F.col("_ext_end")))
+    present = (start_rows.join(t1, "deviceid")
                .where((F.col("_t1") == w0)
-                      | (F.col("end_dt") >= F.date_sub(F.col("_t1"), CARRY_DAYS + 1))
+                      | (closed_end >= F.date_sub(F.col("_t1"), CARRY_DAYS + 1))
                       | (F.col("start_dt") == F.col("_latest0")))
                .groupBy("deviceid").agg(F.min("first_login").alias("_fl")))
+    days = F.sequence(F.lit(first), last_lit)
+    d = F.col("_D")
+    old = (start_rows.withColumn("_D", F.explode(days))
+           .withColumn("end_dt", F.when(F.col("end_dt") != _open(), F.col("end_dt"))
+                       .when(F.col("_ext_end").isNull(), F.date_sub(w0, 1))
+                       .when(F.col("_ext_end") >= d, _open())
+                       .otherwise(F.col("_ext_end")))
+           .select("deviceid", "first_login", "start_dt", "end_dt", "_D"))
     new = (runs.join(t1, "deviceid").join(present, "deviceid", "left")
-           .select("deviceid", F.coalesce(F.col("_fl"), F.col("_t1")).alias("first_login"),
-                   "start_dt", "end_dt"))
-    cand = upd.select("deviceid", "first_login", "start_dt", "end_dt").unionByName(new)
-    dev = Window.partitionBy("deviceid")
-    latest = F.max(F.when(F.col("start_dt") <= F.date_sub(F_, 1), F.col("start_dt"))).over(dev)
+           .withColumn("_D", F.explode(F.sequence(F.greatest(F.col("start_dt"), F.lit(first)), last_lit)))
+           .select("deviceid", F.coalesce(F.col("_fl"), F.col("_t1")).alias("first_login"), "start_dt",
+                   F.when(F.col("end_dt") >= d, _open()).otherwise(F.col("end_dt")).alias("end_dt"), "_D"))
+    cand = old.unionByName(new)
+    # Candidates of one device on one day are few, so this window is bounded.
+    per_day = Window.partitionBy("deviceid", "_D")
+    latest = F.max(F.when(F.col("start_dt") <= F.date_sub(d, 1), F.col("start_dt"))).over(per_day)
     return (cand.withColumn("_latest", latest)
-            .where((F.col("end_dt") >= F.date_sub(F_, CARRY_DAYS)) | (F.col("start_dt") == F.col("_latest")))
-            .select("deviceid", "first_login", "start_dt", "end_dt", F_.alias("dt")))
+            .where((F.col("end_dt") >= F.date_sub(d, CARRY_DAYS)) | (F.col("start_dt") == F.col("_latest")))
+            .select("deviceid", "first_login", "start_dt", "end_dt", F.col("_D").alias("dt")))
 
 
 def _pow2(n: Column) -> Column:

@@ -307,14 +307,21 @@ def active_range_rolling_snapshots(spark: SparkSession, root: str, start=WINDOW_
                              scratch_path(spark, "rolling-snapshots"))
 
 
+def _all_snapshots(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    return act.active_range_snapshots(_snapshot(spark, root), _active(spark, root), start, end)
+
+
 def silence_trend_daily(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
-    """Silent-device counts of every day of the window from that day's snapshot."""
-    return act.silent_devices(active_range_rolling_snapshots(spark, root, start, end))
+    """Silent-device counts of every day of the window from that day's snapshot.
+
+    The daily snapshots are produced in one job (equal to rolling them day by day).
+    """
+    return act.silent_devices(_all_snapshots(spark, root, start, end))
 
 
 def streak_bands_daily(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Streak-band counts of every day of the window from that day's snapshot."""
-    return act.streak_buckets(active_range_rolling_snapshots(spark, root, start, end))
+    return act.streak_buckets(_all_snapshots(spark, root, start, end))
 
 
 # ---------------------------------------------------------------- acquisition and retention

@@ -92,3 +92,13 @@ def test_backfill_job_equals_rolling_snapshots(spark):
         a = sorted(map(tuple, jobs.active_range_backfill(spark, root, day).collect()))
         b = sorted(map(tuple, rolled.where(F.col("dt") == F.lit(d)).collect()))
         assert a == b, day
+
+
+def test_all_snapshots_in_one_job_equal_rolling(spark):
+    from mobilog.operators.activity import active_range_snapshots
+
+    root = data_dir("odd")
+    rolled = jobs.active_range_rolling_snapshots(spark, root, "2026-03-01", "2026-04-30")
+    snap = jobs._snapshot(spark, root)
+    one_job = active_range_snapshots(snap, jobs._active(spark, root), "2026-03-01", "2026-04-30")
+    assert sorted(map(tuple, one_job.collect())) == sorted(map(tuple, rolled.collect()))
