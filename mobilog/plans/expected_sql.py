@@ -495,3 +495,29 @@ STREAMING_EXPECTED_SQL = {
     "streaming_first_touch_attribution": FIRST_TOUCH_ATTRIBUTION,
     "streaming_event_type_counts": EVENT_TYPE_DAILY_COUNTS,
 }
+
+
+def _warehouse_counts(first: str, last: str) -> str:
+    """Rows per day of the six warehouse tables over [first, last], 0 for empty days."""
+    parts = [("washed", WASH_EVENT_LOG, "dt"), ("split", SPLIT_EVENT_SESSIONS, "dt"),
+             ("detail", SPLIT_EVENT_SESSIONS, "dt"), ("sessions", SESSION_AGGREGATION_DAILY, "dt"),
+             ("active_day", DAILY_ACTIVE_DEVICES, "dt"), ("new_device", NEW_DEVICE_REGISTRATION, "create_date")]
+    counts = "\nUNION ALL\n".join(
+        f"SELECT {col} AS dt, '{name}' AS table_name, count(*) AS row_count FROM ({sql}) GROUP BY 1"
+        for name, sql, col in parts)
+    names = ", ".join(f"('{name}')" for name, _, _ in parts)
+    return f"""
+WITH counts AS ({counts}),
+grid AS (SELECT CAST(d AS DATE) AS dt, t AS table_name
+         FROM range(DATE '{first}', DATE '{last}' + INTERVAL 1 DAY, INTERVAL 1 DAY) r(d), (VALUES {names}) v(t))
+SELECT g.dt, g.table_name, CAST(coalesce(c.row_count, 0) AS BIGINT) AS row_count
+FROM grid g LEFT JOIN counts c USING (dt, table_name)"""
+
+
+DAILY_WAREHOUSE_RUN = f"SELECT table_name, row_count FROM ({_warehouse_counts('2026-04-15', '2026-04-15')})"
+
+BACKFILL_DATE_RANGE = _warehouse_counts("2026-03-01", "2026-04-30")
+
+EXPECTED_SQL["daily_warehouse_run"] = DAILY_WAREHOUSE_RUN
+EXPECTED_SQL["backfill_date_range"] = BACKFILL_DATE_RANGE
+STREAMING_EXPECTED_SQL["resume_backfill_after_stop"] = BACKFILL_DATE_RANGE

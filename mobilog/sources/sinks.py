@@ -45,8 +45,18 @@ def overwrite_partitions(df: DataFrame, path: str, values, column: str) -> None:
 
 
 def overwrite_days(df: DataFrame, path: str, days, column: str = "dt") -> None:
-    """Replace exactly the processed ``days`` of a table partitioned by day."""
-    overwrite_partitions(df, path, {parse_day(d) for d in days}, column)
+    """Replace exactly the processed ``days`` of a table partitioned by day.
+
+    A single day is written straight to its partition folder, which Spark
+    replaces whole whether or not the day has rows.
+    """
+    days = {parse_day(d) for d in days}
+    if len(days) == 1:
+        day = days.pop()
+        (df.where(F.col(column) == F.lit(day)).drop(column)
+         .write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}"))
+        return
+    overwrite_partitions(df, path, days, column)
 
 
 def overwrite_partition(df: DataFrame, path: str, day, column: str = "dt") -> None:
