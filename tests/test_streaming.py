@@ -46,3 +46,14 @@ def test_stream_with_stop_equals_batch(spark, stream_name, batch_name, table):
     got = spark_rows(out)
     want = spark_rows(getattr(batch, batch_name)(spark, root).select(*out.columns))
     assert got == want, diff(got, want)
+
+
+def test_event_time_windows_close_after_lateness(spark):
+    root = data_dir("sf0.001")
+    out = {(r.window_start, r.events) for r in streaming.streaming_event_time_windows(spark, root).collect()}
+    clean = batch.wash_event_log(spark, root).withColumn("event_time", F.timestamp_millis("timestamp"))
+    newest = clean.agg(F.max("event_time")).first()[0]
+    hourly = (clean.groupBy(F.window("event_time", "1 hour")).count()
+              .where(F.col("window.end") <= F.lit(newest) - F.expr("INTERVAL 2 HOURS"))
+              .select(F.col("window.start").alias("s"), "count").collect())
+    assert out == {(r.s, r["count"]) for r in hourly}
