@@ -35,25 +35,32 @@ def daily_active(events: DataFrame) -> DataFrame:
 
 
 def active_range_step(previous: DataFrame, active: DataFrame, day) -> DataFrame:
-    """Snapshot ``day`` from snapshot ``day``-1 (identical rows once) and that day's active devices."""
+    """Snapshot ``day`` from snapshot ``day``-1 (identical rows once) and that day's active devices.
+
+    The previous rows and one marker row per active device are hash-partitioned
+    by device once; de-duplication and every per-device window then run on
+    that partitioning, so a daily step costs a single shuffle.  Ranges per
+    device are few (at most ~16 within the carry window plus the latest), so
+    each window is bounded.
+    """
     d = F.lit(parse_day(day))
-    prev = previous.select("deviceid", "first_login", "start_dt", "end_dt").distinct()
-    act = active.where(F.col("dt") == d).select("deviceid").distinct().withColumn("_active", F.lit(True))
-    p = prev.join(act, "deviceid", "left")
-    p = p.withColumn("end_dt", F.when((F.col("end_dt") == _open()) & F.col("_active").isNull(),
-                                      F.date_sub(d, 1)).otherwise(F.col("end_dt")))
-    # Ranges per device are few (at most ~16 within the carry window plus the
-    # latest), so a per-device window is bounded.
+    prev = previous.select("deviceid", "first_login", "start_dt", "end_dt", F.lit(False).alias("_marker"))
+    marks = (active.where(F.col("dt") == d)
+             .select("deviceid", F.lit(None).cast("date").alias("first_login"), F.lit(None).cast("date").alias("start_dt"),
+                     F.lit(None).cast("date").alias("end_dt"), F.lit(True).alias("_marker")))
+    rows = prev.unionByName(marks).repartition("deviceid").dropDuplicates()
     dev = Window.partitionBy("deviceid")
-    p = (p.withColumn("_latest", F.col("start_dt") == F.max("start_dt").over(dev))
-         .withColumn("_has_open", F.max((F.col("end_dt") == _open()).cast("int")).over(dev))
-         .withColumn("_first", F.min("first_login").over(dev)))
-    carried = p.where((F.col("end_dt") >= F.date_sub(d, CARRY_DAYS)) | F.col("_latest"))
-    known = p.select("deviceid", "_has_open", "_first").distinct()
-    new = (act.join(known, "deviceid", "left")
-           .where(F.col("_has_open").isNull() | (F.col("_has_open") == 0))
-           .select("deviceid", F.coalesce(F.col("_first"), d).alias("first_login"),
-                   d.alias("start_dt"), _open().alias("end_dt")))
+    rows = rows.withColumn("_active", F.max(F.col("_marker").cast("int")).over(dev) == 1)
+    rows = rows.withColumn("end_dt", F.when(~F.col("_marker") & (F.col("end_dt") == _open()) & ~F.col("_active"),
+                                            F.date_sub(d, 1)).otherwise(F.col("end_dt")))
+    rows = (rows.withColumn("_latest", F.max("start_dt").over(dev))
+            .withColumn("_has_open", F.max(F.coalesce((F.col("end_dt") == _open()).cast("int"), F.lit(0))).over(dev))
+            .withColumn("_first", F.min("first_login").over(dev)))
+    carried = rows.where(~F.col("_marker") & ((F.col("end_dt") >= F.date_sub(d, CARRY_DAYS))
+                                              | (F.col("start_dt") == F.col("_latest"))))
+    new = (rows.where(F.col("_marker") & (F.col("_has_open") == 0))
+           .select("deviceid", F.coalesce(F.col("_first"), d).alias("first_login"), d.alias("start_dt"),
+                   _open().alias("end_dt")))
     return (carried.select("deviceid", "first_login", "start_dt", "end_dt").unionByName(new)
             .withColumn("dt", d))
 
