@@ -21,7 +21,7 @@ from mobilog.operators.joins import sized_broadcast
 from mobilog.operators.geo import build_geo_dimension, enrich_geo
 from mobilog.operators.traffic import session_summary
 from mobilog.schemas import RAW_COLUMNS, RAW_EVENT
-from mobilog.session import scratch_path
+from mobilog.session import checkpoint_root, scratch_path
 from mobilog.sources.sinks import overwrite_partitions, path_exists
 from mobilog.sources.tables import parse_day, read_table
 from mobilog.streaming.sources import table_stream
@@ -217,6 +217,7 @@ def streaming_new_device_detection(spark: SparkSession, root: str, run: str | No
     idempotent, so replays and late earlier days both end at the earliest day.
     """
     run = run or scratch_path(spark, "stream-new-devices")
+    checkpoint_root(spark)  # the upsert cuts lineage with checkpoint()
     known = read_table(spark, root, "device_registry").select("deviceid").distinct()
     out = f"{run}/new_devices"
     schema = "deviceid string, create_date date, _bucket int"
