@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobilog.functions.columns import geohash5, round6, valid_point
-from mobilog.operators.joins import sized_broadcast
+from mobilog.operators.joins import sized_broadcast, sized_broadcasts
 from mobilog.schemas import GEO_DIMENSION_COLUMNS, UNKNOWN_PLACE
 
 # A cell-keyed dimension holds at most 32**5 rows; it is broadcast only when a
@@ -103,16 +103,18 @@ def enrich_geo_classified(events: DataFrame, dim: DataFrame | None, replies: Dat
           .withColumn("_lat", F.when(F.col("_ok"), round6("latitude")))
           .withColumn("_lon", F.when(F.col("_ok"), round6("longitude")))
           .withColumn("_cell", geohash5()))
+    answers = reply_names(replies)
     if dim is not None:
         cells = cell_names(dim).withColumn("_hit", F.lit(True))
-        ev = ev.join(sized_broadcast(cells, DIMENSION_BROADCAST_ROWS), ev["_cell"] == cells["geohash5"], "left")
+        checked_cells, small_answers = sized_broadcasts((cells, DIMENSION_BROADCAST_ROWS),
+                                                        (answers, REPLY_BROADCAST_ROWS))
+        ev = ev.join(checked_cells, ev["_cell"] == cells["geohash5"], "left")
     else:
+        small_answers = sized_broadcast(answers, REPLY_BROADCAST_ROWS)
         ev = (ev.withColumn("_hit", F.lit(None).cast("boolean"))
               .withColumn("d_province", F.lit(None).cast("string"))
               .withColumn("d_city", F.lit(None).cast("string"))
               .withColumn("d_district", F.lit(None).cast("string")))
-    answers = reply_names(replies)
-    small_answers = sized_broadcast(answers, REPLY_BROADCAST_ROWS)
     if small_answers is not answers:
         # Few stored replies (checked): one pass with both lookups broadcast.
         joined = ev.join(small_answers, (F.col("_lat") == F.col("_r_lat")) & (F.col("_lon") == F.col("_r_lon"))
