@@ -15,13 +15,3 @@ def sized_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
     """
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
-
-
-def sized_broadcasts(*sides: tuple[DataFrame, int]) -> list[DataFrame]:
-    """``sized_broadcast`` for several small sides, counted together in one job."""
-    probes = [df.limit(limit + 1).select(F.lit(i).alias("_side")) for i, (df, limit) in enumerate(sides)]
-    union = probes[0]
-    for p in probes[1:]:
-        union = union.unionByName(p)
-    counts = {r["_side"]: r["n"] for r in union.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= limit else df for i, (df, limit) in enumerate(sides)]
