@@ -6,12 +6,8 @@ from mobilog.session import build_session
 
 
 def data_dir(scale: str) -> str:
-    """Folder of the input tables at one scale ('sf0.001', 'sf0.01', 'sf0.1' or 'odd')."""
-    base = os.environ["TEST_DATA_DIR"]
-    if scale == "odd":
-        return os.path.join(os.path.dirname(base.rstrip("/")), "odd") if not os.path.isdir(
-            os.path.join(base, "odd")) else os.path.join(base, "odd")
-    return os.path.join(base, scale)
+    """Folder of the input tables at one scale: 'sf0.001', 'sf0.01', 'sf0.1' or 'odd'."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
