@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+# Epoch milliseconds of the years 1 to 9999, the days that a date can name.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 # The 32 characters of the standard geohash alphabet, in value order.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
@@ -21,9 +23,19 @@ def _col(c) -> Column:
 
 
 def utc_date(epoch_ms) -> Column:
-    """UTC calendar date of an epoch-millisecond value, independent of the session zone."""
+    """UTC calendar date of an epoch-millisecond value, independent of the session zone.
+
+    Null for values outside the years 1 to 9999, such as times in nanoseconds.
+    """
     ms = _col(epoch_ms)
-    return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).cast("int"))
+    days = ((ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).cast("int")
+    return F.when(ms.between(FIRST_MS, LAST_MS), F.date_from_unix_date(days))
+
+
+def on_day(epoch_ms, day) -> Column:
+    """Whether an epoch-millisecond value, whatever its size, lies in the UTC day of a date."""
+    first = F.unix_date(_col(day)).cast("long") * F.lit(MS_PER_DAY)
+    return _col(epoch_ms).between(first, first + F.lit(MS_PER_DAY - 1))
 
 
 def floor_div(value, size: int) -> Column:

@@ -107,7 +107,8 @@ def active_range_snapshots(start: DataFrame, active: DataFrame, first_day, last_
     if start_day is None:
         start_day = s0.agg(F.max("dt")).first()[0]
     w0 = F.date_add(F.lit(parse_day(start_day)), 1)
-    s0 = s0.drop("dt").distinct()
+    # A table of daily snapshots holds later days too; only the start day's rows begin the roll.
+    s0 = s0.where(F.col("dt") == F.lit(parse_day(start_day))).drop("dt")
     last_lit = F.lit(last)
     islands = activity_islands(active.where((F.col("dt") >= w0) & (F.col("dt") <= last_lit)))
     first_island = (islands.where(F.col("start_dt") == w0)

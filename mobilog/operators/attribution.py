@@ -43,14 +43,14 @@ def first_touch_attribution(events: DataFrame, target: str = TARGET_EVENT, touch
             .unionByName(target_times.withColumn("_touch", F.lit(None).cast("string")).withColumn("_kind", F.lit(1)))
             .withColumn("_b", floor_div("_ts", bucket_ms)))
     # Next target at or after each touch inside its bucket (touch sorts before
-    # a target at the same instant).
-    in_bucket = (Window.partitionBy("deviceid", "_b").orderBy("_ts", "_kind")
-                 .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # a target at the same instant).  Latest first, the frame only grows, so each row is added once.
+    in_bucket = (Window.partitionBy("deviceid", "_b").orderBy(F.desc("_ts"), F.desc("_kind"))
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     both = both.withColumn("_next_in", F.min(F.when(F.col("_kind") == 1, F.col("_ts"))).over(in_bucket))
     # Otherwise the first target of a later bucket: one summary row per
     # (device, bucket), scanned in bucket order.
     per_bucket = both.groupBy("deviceid", "_b").agg(F.min(F.when(F.col("_kind") == 1, F.col("_ts"))).alias("_bt"))
-    later = Window.partitionBy("deviceid").orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("deviceid").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("_next_later", F.min("_bt").over(later)).select("deviceid", "_b", "_next_later")
     touches_next = (both.where(F.col("_kind") == 0)
                     .join(per_bucket, ["deviceid", "_b"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobilog.functions.columns import blank, floor_div, utc_date
+from mobilog.functions.columns import blank, floor_div, on_day
 from mobilog.schemas import RAW_COLUMNS
 
 # Cleaning checks in the order a rejected row reports them: the first failing
@@ -21,7 +21,7 @@ def rejection_reason() -> Column:
             .when(blank("eventid"), F.lit("bad_eventid"))
             .when(blank("sessionid"), F.lit("bad_sessionid"))
             .when(props.isNull() | (F.size(props) < 1), F.lit("bad_properties"))
-            .when(ts.isNull() | (utc_date(ts) != F.col("dt")), F.lit("bad_timestamp")))
+            .when(ts.isNull() | (~on_day(ts, "dt")), F.lit("bad_timestamp")))
 
 
 def is_clean() -> Column:
@@ -30,7 +30,7 @@ def is_clean() -> Column:
     ts = F.col("timestamp")
     return (~blank("deviceid") & ~blank("eventid") & ~blank("sessionid")
             & props.isNotNull() & (F.size(props) > 0)
-            & ts.isNotNull() & (utc_date(ts) == F.col("dt")))
+            & ts.isNotNull() & (on_day(ts, "dt")))
 
 
 def clean_events(raw: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mobilog.functions.columns import geohash5, round6, valid_point
 from mobilog.operators.joins import sized_broadcast
 from mobilog.schemas import GEO_DIMENSION_COLUMNS, UNKNOWN_PLACE
+from mobilog.session import checkpoint_root
 
 # A cell-keyed dimension holds at most 32**5 rows; it is broadcast only when a
 # count shows it is below this many rows, otherwise the join shuffles.
@@ -206,8 +207,9 @@ def area_tree_issues(areas: DataFrame, root_parent: int = 0, max_depth: int = 4)
     Reasons: 'orphan' (parent id missing), 'too_deep' (level above
     ``max_depth``), 'no_street' (level 1 to max_depth-1 without a leaf-level
     descendant) and 'missing_point' (leaf-level node without coordinates).
-    Levels are found breadth-first, one join per level; nodes whose chain
-    never reaches the root (including cycles) get no level.
+    Levels are found breadth-first, one join per level, and each level is
+    stored before the next one reads it; nodes whose chain never reaches the
+    root (including cycles) get no level.
     """
     nodes = areas.select("id", "parentid", "bd09_lng", "bd09_lat")
     ids = nodes.select(F.col("id").alias("parentid")).distinct()
@@ -215,21 +217,19 @@ def area_tree_issues(areas: DataFrame, root_parent: int = 0, max_depth: int = 4)
               .join(ids, "parentid", "left_anti")
               .select("id", F.lit("orphan").alias("reason")))
     # Each level row carries the ids of its ancestors up to level max_depth - 1.
+    checkpoint_root(areas.sparkSession)
+    below = nodes.where(F.col("parentid") != root_parent).select("id", "parentid")
     frontier = nodes.where(F.col("parentid") == root_parent).select(
-        "id", F.lit(1).alias("level"), F.array("id").alias("path"))
-    levels = [frontier]
-    level = 1
-    while True:
-        children = (nodes.select("id", "parentid")
-                    .join(frontier.select(F.col("id").alias("parentid"), "path", "level"), "parentid")
-                    .select("id", (F.col("level") + 1).alias("level"),
-                            F.concat("path", F.array("id")).alias("path")))
-        level += 1
-        # The tree is finite and acyclic along root chains; stop when a level is empty.
-        if children.limit(1).count() == 0 or level > 64:
-            break
-        levels.append(children)
-        frontier = children
+        "id", F.lit(1).alias("level"), F.array("id").alias("path")).checkpoint()
+    levels = []
+    # Every node has one parent, so without the root's own children each is met once and the walk ends.
+    while not frontier.isEmpty():
+        levels.append(frontier)
+        path = F.when(F.col("level") < max_depth, F.concat("path", F.array("id"))).otherwise(F.col("path"))
+        frontier = (below.join(frontier.select(F.col("id").alias("parentid"), "path", "level"), "parentid")
+                    .select("id", (F.col("level") + 1).alias("level"), path.alias("path")).checkpoint())
+    if not levels:
+        levels = [frontier]
     leveled = levels[0]
     for lv in levels[1:]:
         leveled = leveled.unionByName(lv)

@@ -12,12 +12,13 @@ from mobilog.schemas import RAW_COLUMNS
 def late_events(raw: DataFrame) -> DataFrame:
     """Rows filed under a day other than their UTC event day, per (dt, event_day).
 
-    ``lag_days`` is dt minus event_day, negative for rows filed early.
+    ``lag_days`` is dt minus event_day, negative for rows filed early.  A
+    timestamp that no date can name gives a null event_day and lag.
     """
     day = utc_date("timestamp")
     return (raw.where(F.col("timestamp").isNotNull())
             .select("dt", day.alias("event_day"))
-            .where(F.col("event_day") != F.col("dt"))
+            .where(~F.col("event_day").eqNullSafe(F.col("dt")))
             .groupBy("dt", "event_day")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select("dt", "event_day", F.datediff("dt", "event_day").cast("int").alias("lag_days"), "rows"))

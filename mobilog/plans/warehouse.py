@@ -77,6 +77,12 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
 
+    def areas(self) -> DataFrame:
+        """The area tree's own cells, stored on first use and never added to."""
+        if not self.exists("area_dimension"):
+            create_table(build_geo_dimension(self.read_input("area_nodes")), self.path("area_dimension"))
+        return self.spark.read.schema(GEO_DIMENSION).parquet(self.path("area_dimension"))
+
     def dimension(self) -> DataFrame:
         """The geo dimension table, created from the area tree on first use."""
         if not self.exists("geo_dimension"):
@@ -84,9 +90,8 @@ class Warehouse:
         return self.spark.read.schema(GEO_DIMENSION).parquet(self.path("geo_dimension"))
 
     def registered_days(self) -> set[_dt.date]:
-        if not self.exists("new_device"):
-            return set()
-        return {r[0] for r in self.read("new_device").select("dt").distinct().collect()}
+        """Days whose new devices are stored, those without any included."""
+        return self._recorded("_registered")
 
     def known_devices(self, before: _dt.date) -> DataFrame:
         """Devices registered before ``before``: the stored registry plus earlier new devices."""
@@ -96,13 +101,23 @@ class Warehouse:
         return known
 
     def finished_days(self) -> set[_dt.date]:
-        if not self.exists("_progress"):
-            return set()
-        return {r[0] for r in self.read("_progress").select("dt").distinct().collect()}
+        return self._recorded("_progress")
 
     def record_finished(self, days) -> None:
-        done = self.spark.createDataFrame([(d,) for d in sorted(days)], "dt date")
-        done.write.mode("append").parquet(self.path("_progress"))
+        self._record("_progress", days)
+
+    def record_registered(self, days) -> None:
+        self._record("_registered", set(days) - self.registered_days())
+
+    def _recorded(self, table: str) -> set[_dt.date]:
+        if not self.exists(table):
+            return set()
+        return {r[0] for r in self.spark.read.schema("dt date").parquet(self.path(table)).distinct().collect()}
+
+    def _record(self, table: str, days) -> None:
+        if days:
+            done = self.spark.createDataFrame([(d,) for d in sorted(days)], "dt date")
+            done.coalesce(1).write.mode("append").parquet(self.path(table))
 
 
 Hook = Callable[[str, list], None]
@@ -122,7 +137,10 @@ def run_days(wh: Warehouse, days, on_stage_written: Hook | None = None) -> None:
     hook("split", days)
     dim = wh.dimension()
     replies = wh.read_input("geo_replies")
-    overwrite_days(enrich_geo(wh.read("split", days), dim, replies), wh.path("detail"), days)
+    # Places are named from the area tree alone: what runs add to the dimension
+    # must not change the names that a rerun or another chunk size gives.
+    areas = wh.areas()
+    overwrite_days(enrich_geo(wh.read("split", days), areas, replies), wh.path("detail"), days)
     # Store each newly resolved point once; failed lookups are never stored.
     added = new_dimension_rows(dim, resolve_geo_misses(wh.read("washed", days), dim, replies))
     append_rows(added, wh.path("geo_dimension"))
@@ -133,6 +151,7 @@ def run_days(wh: Warehouse, days, on_stage_written: Hook | None = None) -> None:
     hook("active_day", days)
     new = new_devices(wh.read("active_day", days), wh.known_devices(first))
     overwrite_days(new.withColumn("dt", F.col("create_date")), wh.path("new_device"), days)
+    wh.record_registered(days)
     hook("new_device", days)
 
 
@@ -153,6 +172,7 @@ def register_earlier_days(wh: Warehouse, day: _dt.date) -> None:
     active = daily_active(clean_events(raw.where(F.col("dt") >= F.lit(first))))
     new = new_devices(active, wh.known_devices(first))
     overwrite_days(new.withColumn("dt", F.col("create_date")), wh.path("new_device"), todo)
+    wh.record_registered(todo)
 
 
 def table_row_counts(wh: Warehouse, days) -> DataFrame:

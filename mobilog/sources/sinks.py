@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mobilog.sources.tables import parse_day
@@ -33,13 +33,14 @@ def overwrite_partitions(df: DataFrame, path: str, values, column: str) -> None:
     if not values:
         return
     scoped = df.where(F.col(column).isin(values))
+    # Counted while the rows are written, so the table's older rows do not count.
+    rows = Observation()
+    scoped = scoped.observe(rows, *(F.count_if(F.col(column) == F.lit(v)).alias(str(i)) for i, v in enumerate(values)))
     (scoped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
-    written = {r[0] for r in spark.read.schema(df.schema).parquet(path).where(F.col(column).isin(values))
-               .select(column).distinct().collect()}
     empty = spark.createDataFrame([], df.drop(column).schema)
-    for value in values:
-        if value not in written:
+    for i, value in enumerate(values):
+        if not rows.get[str(i)]:
             text = value.isoformat() if hasattr(value, "isoformat") else str(value)
             empty.write.mode("overwrite").parquet(f"{path}/{column}={text}")
 

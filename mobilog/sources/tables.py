@@ -8,6 +8,7 @@ on ``dt`` that Spark prunes partitions and row groups with.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,10 @@ def parse_day(value) -> _dt.date:
         return value.date()
     if isinstance(value, _dt.date):
         return value
-    if not isinstance(value, str):
+    # fromisoformat alone would also take 20260415 and 2026-W16-3.
+    if not isinstance(value, str) or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
         raise ValueError(f"processing day must be a yyyy-MM-dd string, got {value!r}")
-    try:
-        return _dt.date.fromisoformat(value.strip())
-    except ValueError as exc:
-        raise ValueError(f"processing day must be a yyyy-MM-dd string, got {value!r}") from exc
+    return _dt.date.fromisoformat(value)
 
 
 def day_lit(value) -> Column:

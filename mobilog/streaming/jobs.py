@@ -112,14 +112,15 @@ def streaming_geo_enrichment(spark: SparkSession, root: str, run: str | None = N
 
 
 def streaming_session_summary(spark: SparkSession, root: str, run: str | None = None, stream=None,
-                              lateness_days: int | None = None, final: bool = True) -> DataFrame:
+                              lateness_days: int | None = None, final: bool = False) -> DataFrame:
     """Page-view session summaries, each day's emitted once, when the day has closed.
 
-    Rows are staged per day as they arrive.  A day closes when the input is
-    complete (``final``) or, for feeds that arrive in day order, once rows
+    Rows are staged per day as they arrive.  A day closes when the caller says
+    that the input is complete (``final``) or, for feeds that arrive in day order, once rows
     ``lateness_days`` days later have been seen; its sessions are then computed
     from every staged row of the day and written once.  Closed days are
-    recorded, so a restart never emits them again.  With arrival in any order
+    recorded, so a restart never emits them again; rows that arrive for a
+    closed day are kept in the run's ``late_rows`` table.  With arrival in any order
     only the end of the input can close a day without losing late rows, which
     is why early closing is opt-in.
     """
@@ -150,6 +151,9 @@ def streaming_session_summary(spark: SparkSession, root: str, run: str | None =
             if days:
                 (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("dt", BATCH_COL).parquet(stage))
+            if late := sorted(closed_days().intersection(days)):
+                (staged.where(F.col("dt").isin(late)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(f"{run}/late_rows"))
         finally:
             staged.unpersist()
         if lateness_days is not None and path_exists(spark, stage):
@@ -170,6 +174,11 @@ def streaming_session_summary(spark: SparkSession, root: str, run: str | None =
     return spark.read.schema(schema).parquet(out)
 
 
+def session_summary_of_complete_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Session summaries of a stream that is read to its end, which closes every day."""
+    return streaming_session_summary(spark, root, final=True)
+
+
 def streaming_funnel_progress(spark: SparkSession, root: str, run: str | None = None, stream=None,
                               start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Deepest ordered funnel step per device, recomputed for the device buckets a batch touched."""
@@ -245,6 +254,8 @@ def streaming_new_device_detection(spark: SparkSession, root: str, run: str | No
     q = (first_days.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
+    if not path_exists(spark, out):  # no new device so far
+        return spark.createDataFrame([], "deviceid string, create_date date")
     return spark.read.schema(schema).parquet(out).select("deviceid", "create_date")
 
 

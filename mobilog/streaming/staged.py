@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobilog.sources.sinks import overwrite_partitions
+from mobilog.sources.sinks import overwrite_partitions, path_exists
 
 BATCH_COL = "_batch"
 
@@ -70,4 +70,6 @@ def run_staged(spark: SparkSession, stream: DataFrame, root: str, key: str,
     query.awaitTermination()
     if "out" in schemas:
         return spark.read.schema(schemas["out"]).parquet(out)
-    return spark.read.parquet(out)
+    if path_exists(spark, out):
+        return spark.read.parquet(out)
+    return recompute(prepare(spark.createDataFrame([], stream.schema)))  # nothing to stage so far

@@ -37,12 +37,13 @@ def test_stream_with_stop_equals_batch(spark, stream_name, batch_name, table):
     job = getattr(streaming, stream_name)
     for part in range(2):
         _land(spark, root, table, landing, part)
-    first = {"final": False} if stream_name == "streaming_session_summary" else {}
-    job(spark, root, run=run, stream=folder_stream(spark, landing, table, max_files_per_trigger=1), **first)
+    job(spark, root, run=run, stream=folder_stream(spark, landing, table, max_files_per_trigger=1))
     # The stream stops; more files land, and the same run resumes.
     for part in range(2, 4):
         _land(spark, root, table, landing, part)
-    out = job(spark, root, run=run, stream=folder_stream(spark, landing, table, max_files_per_trigger=1))
+    # Only now is the input complete, which closes the last days.
+    last = {"final": True} if stream_name == "streaming_session_summary" else {}
+    out = job(spark, root, run=run, stream=folder_stream(spark, landing, table, max_files_per_trigger=1), **last)
     got = spark_rows(out)
     want = spark_rows(getattr(batch, batch_name)(spark, root).select(*out.columns))
     assert got == want, diff(got, want)
