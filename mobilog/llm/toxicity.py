@@ -52,7 +52,7 @@ def ngrams(words: list[str], buckets: int, sizes: tuple[int, ...] = (3, 4, 5, 6)
         found.append(((code[inside] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(buckets))
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
-    return np.concatenate(found)[order].astype(np.int64), np.bincount(owner, minlength=len(words))
+    return np.concatenate(found)[order].astype(np.int32), np.bincount(owner, minlength=len(words))
 
 
 
@@ -60,7 +60,9 @@ class Grams:
     """The hashed n-grams of a list of words."""
 
     def __init__(self, words: list[str], buckets: int) -> None:
-        self.buckets, self.counts = ngrams(words, buckets) if words else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        parts = [ngrams(words[i:i + WORDS_AT_ONCE // 4], buckets) for i in range(0, len(words), WORDS_AT_ONCE // 4)]
+        self.buckets = np.concatenate([np.zeros(0, np.int32), *(found for found, _ in parts)])
+        self.counts = np.concatenate([np.zeros(0, np.int64), *(counts for _, counts in parts)])
         self.starts = np.cumsum(self.counts) - self.counts
 
     def of(self, words: np.ndarray) -> np.ndarray:
