@@ -19,6 +19,16 @@ def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[np.concatenate([np.zeros(0, np.int64), *codes])], np.repeat(np.arange(len(texts)), [len(c) for c in codes])
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """Counts as the narrowest numbers that hold them, after a byte with their width."""
+    kind = np.min_scalar_type(int(counts.max()))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1)
+
+
 class Counted:
     """The n-grams of some texts for every length from none to ``order`` words.
 
@@ -52,7 +62,7 @@ class Counted:
         at = self.at[n]
         key = self.text * (len(self.grams[n]) + 1) + at
         _, back, own = np.unique(key, return_inverse=True, return_counts=True)
-        return np.where(at >= 0, totals[at] - own[back], 0) if len(at) else np.zeros(0)
+        return np.where(at >= 0, totals[at] - own[back], 0) if len(totals) else np.zeros(len(at))
 
 
 def backoff_scores(docs: DataFrame, order: int = 2, discount: float = 0.4, id_col: str = "doc_id", text_col: str = "text",
@@ -87,7 +97,7 @@ def backoff_scores(docs: DataFrame, order: int = 2, discount: float = 0.4, id_co
         for n, (grams, counts) in enumerate(zip(counted.grams, counted.counts, strict=True)):
             found, starts = np.unique(grams % np.uint64(chunks), return_index=True)
             for bucket, start, stop in zip(found.tolist(), starts, [*starts[1:], len(grams)], strict=False):
-                parts.append((bucket, chunk["chunk"][0].as_py(), n, grams[start:stop].tobytes(), counts[start:stop].astype("<u4").tobytes()))
+                parts.append((bucket, chunk["chunk"][0].as_py(), n, grams[start:stop].tobytes(), packed(counts[start:stop])))
         kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
         return pa.table([pa.array([p[i] for p in parts], kind) for i, kind in enumerate(kinds)], ["bucket", "asked_by", "n", "grams", "counts"])
 
@@ -97,11 +107,11 @@ def backoff_scores(docs: DataFrame, order: int = 2, discount: float = 0.4, id_co
         for n in np.unique(lengths):
             own = np.flatnonzero(lengths == n)
             grams = [np.frombuffer(parts["grams"][int(i)].as_py(), np.uint64) for i in own]
-            counts = np.concatenate([np.frombuffer(parts["counts"][int(i)].as_py(), "<u4") for i in own])
+            counts = np.concatenate([unpacked(parts["counts"][int(i)].as_py()) for i in own])
             _, at = np.unique(np.concatenate(grams), return_inverse=True)
-            summed = np.bincount(at, counts)[at].astype("<i8")
+            summed = np.bincount(at, counts)[at]
             for i, total in zip(own, np.split(summed, np.cumsum([len(g) for g in grams])[:-1]), strict=True):
-                totals[i] = total.tobytes()
+                totals[i] = packed(total)
         return pa.table([parts["asked_by"], parts["n"], parts["bucket"], pa.array(totals, pa.binary())], ["asked_by", "n", "bucket", "totals"])
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
@@ -110,8 +120,8 @@ def backoff_scores(docs: DataFrame, order: int = 2, discount: float = 0.4, id_co
         lengths = np.asarray(answers["n"])
         others = []
         for n in range(order + 1):
-            blobs = [answers["totals"][int(i)].as_py() for i in np.flatnonzero(lengths == n)]
-            others.append(counted.others(n, np.frombuffer(b"".join(blobs), "<i8")))
+            totals = [unpacked(answers["totals"][int(i)].as_py()) for i in np.flatnonzero(lengths == n)]
+            others.append(counted.others(n, np.concatenate([np.zeros(0, np.int64), *totals]).astype(np.int64)))
         value = np.log(discount**order / np.maximum(others[0], 1)) if len(others[0]) else np.zeros(0)
         for n in range(1, order + 1):
             context = others[n - 1] if n == 1 else np.concatenate([[0], others[n - 1][:-1]])
