@@ -72,7 +72,8 @@ def split_sessions(events: DataFrame, gap_ms: int = 15_000, bucket_ms: int = 60_
     inside fixed time buckets of ``bucket_ms`` (a day has at most
     86,400,000 / bucket_ms of them per session), and a second, tiny ordered
     scan over bucket summaries carries the part count from bucket to bucket.
-    The row data is shuffled once, on (dt, session, bucket).
+    Rows are shuffled on (dt, session, bucket), once to be ordered and once for
+    the summaries.
     """
     keys = ["dt", session_col]
     ts = F.col(ts_col)
