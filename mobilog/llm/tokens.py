@@ -7,7 +7,7 @@ from functools import lru_cache
 import numpy as np
 import tiktoken
 
-from mobilog.llm.bpe import read_ranks
+from mobilog.llm.bpe import encoder, read_ranks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -22,4 +22,10 @@ def tokenizer(ranks_path: str) -> tiktoken.Encoding:
 
 def document_ids(text: str, ranks_path: str, end: int) -> np.ndarray:
     """The text's ids, then ``end``."""
-    return np.array([*tokenizer(ranks_path).encode(text, allowed_special="all"), end], np.uint32)
+    try:
+        ids = tokenizer(ranks_path).encode(text, allowed_special="all")
+    except ValueError:  # tiktoken's pattern search gives up on very long runs of white space
+        own = encoder(ranks_path)
+        first, *others = (own.encode(part).tolist() for part in text.split(END_OF_TEXT))
+        ids = first + [i for part in others for i in (len(own.ranks), *part)]
+    return np.array([*ids, end], np.uint32)
