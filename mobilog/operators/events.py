@@ -57,9 +57,8 @@ def rejection_counts(raw: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def split_sessions(events: DataFrame, gap_ms: int = 15_000, bucket_ms: int = 60_000,
-                   session_col: str = "sessionid", ts_col: str = "timestamp",
-                   out_col: str = "newsessionid") -> DataFrame:
+def split_sessions(events: DataFrame, gap_ms: int = 15_000, session_col: str = "sessionid",
+                   ts_col: str = "timestamp", out_col: str = "newsessionid") -> DataFrame:
     """Re-cut client sessions at inactivity gaps longer than ``gap_ms``.
 
     Within each (dt, session) rows are ordered by time; a row whose time
@@ -68,34 +67,17 @@ def split_sessions(events: DataFrame, gap_ms: int = 15_000, bucket_ms: int = 60_
     ``<session>-<n>`` with n counted from 0 per day.
 
     A single session may hold a large share of a day's rows (a crawler), so
-    the ordered scan is never done over one whole session.  Rows are ordered
-    inside fixed time buckets of ``bucket_ms`` (a day has at most
-    86,400,000 / bucket_ms of them per session), and a second, tiny ordered
-    scan over bucket summaries carries the part count from bucket to bucket.
-    Rows are shuffled on (dt, session, bucket), once to be ordered and once for
-    the summaries.
+    event rows are never ordered.  Time is cut into buckets as wide as the gap:
+    no break can fall inside one, so each bucket's first and last time say
+    where parts begin.  These summaries combine before their shuffle, a session
+    has at most 86,400,000 / gap_ms of them a day, and only they are ordered.
     """
-    keys = ["dt", session_col]
-    ts = F.col(ts_col)
-    gap = F.lit(gap_ms)
-    rows = events.withColumn("_bucket", floor_div(ts, bucket_ms))
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(ts_col)
-    rows = (rows
-            .withColumn("_break", F.coalesce(((ts - F.lag(ts).over(in_bucket)) > gap).cast("int"), F.lit(0)))
-            # Default frame: RANGE up to the current row, so equal times share a count.
-            .withColumn("_local", F.sum("_break").over(in_bucket)))
-    buckets = (rows.groupBy(*keys, "_bucket")
-               .agg(F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last"),
-                    F.sum("_break").alias("_inner")))
-    across = Window.partitionBy(*keys).orderBy("_bucket")
-    prev_last = F.lag("_last").over(across)
-    buckets = buckets.withColumn(
-        "_opens", F.when(prev_last.isNull() | ((F.col("_first") - prev_last) > gap), 1).otherwise(0))
-    buckets = buckets.withColumn(
-        "_offset",
-        F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(
-            across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + F.col("_opens"))
-    out = rows.join(buckets.select(*keys, "_bucket", "_offset"), [*keys, "_bucket"])
-    part = (F.col("_offset") + F.col("_local") - F.lit(1)).cast("long")
-    return (out.withColumn(out_col, F.concat(F.col(session_col), F.lit("-"), part.cast("string")))
-            .select(*[c for c in events.columns], out_col))
+    keys = ["dt", session_col, "_bucket"]
+    rows = events.withColumn("_bucket", floor_div(F.col(ts_col), max(1, gap_ms)))
+    across = Window.partitionBy("dt", session_col).orderBy("_bucket")
+    buckets = rows.groupBy(*keys).agg(F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last"))
+    opens = F.coalesce((F.col("_first") - F.lag("_last").over(across)) > gap_ms, F.lit(False)).cast("long")
+    parts = buckets.withColumn("_opens", opens).select(*keys, F.sum("_opens").over(across).alias("_part"))
+    return (rows.join(parts, keys)
+            .withColumn(out_col, F.concat(F.col(session_col), F.lit("-"), F.col("_part").cast("string")))
+            .select(*events.columns, out_col))

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobilog.session import checkpoint_root
 from mobilog.sources.tables import parse_day
 
 LOOKBACK_DAYS = 28
@@ -82,15 +83,21 @@ def _logistic(features: list[str]) -> Pipeline:
 
 
 def fit_churn_model(daily: DataFrame, first_seen: DataFrame, first_day, last_day):
-    """Train on weekly cutoffs whose horizon is fully observed; returns (model, test AUC, scoring cutoff)."""
+    """Train on weekly cutoffs whose horizon is fully observed; returns (model, test AUC, scoring cutoff).
+
+    The latest such cutoff is the test; training ends a whole horizon before it,
+    so no training label looks into the test period.
+    """
     last = parse_day(last_day)
     train_cuts = _cutoffs(parse_day(first_day) + _dt.timedelta(days=LOOKBACK_DAYS // 2),
                           last - _dt.timedelta(days=HORIZON_DAYS))
     labeled = (churn_features(daily, first_seen, train_cuts)
                .join(churn_labels(daily, train_cuts), ["deviceid", "cutoff"], "left")
                .withColumn("label", F.when(F.col("_returned"), 0.0).otherwise(1.0)))
+    checkpoint_root(daily.sparkSession)
+    labeled = labeled.checkpoint()  # fitting and evaluation read the rows several times
     test_cut = max(train_cuts)
-    train = labeled.where(F.col("cutoff") < F.lit(test_cut))
+    train = labeled.where(F.col("cutoff") <= F.lit(test_cut - _dt.timedelta(days=HORIZON_DAYS)))
     test = labeled.where(F.col("cutoff") == F.lit(test_cut))
     model = _logistic(CHURN_FEATURES).fit(train)
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(
@@ -143,7 +150,8 @@ def return_predictions(clean: DataFrame, registry: DataFrame, train_fraction: fl
     known outcome) and applied to every cohort; ``holdout_auc`` is measured on
     the later known cohorts only.
     """
-    data = return_dataset(clean, registry)
+    checkpoint_root(clean.sparkSession)
+    data = return_dataset(clean, registry).checkpoint()
     days = sorted(r[0] for r in data.where("known").select("create_date").distinct().collect())
     split = days[max(0, min(len(days) - 1, int(len(days) * train_fraction)))]
     known = data.where("known")

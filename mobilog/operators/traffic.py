@@ -29,18 +29,35 @@ def session_summary(detail: DataFrame, page_event: str = "pageView", url_key: st
     devicetype), nulls grouping together.  ``enter_url`` is the url of the
     earliest page view whose properties hold a non-null url (ties to the
     smallest url); ``session_time`` is last minus first timestamp over all of
-    the group's rows.  One aggregation with map-side combining, so a huge
-    session costs no more than many small ones.
+    the group's rows.
+
+    Event rows are first summed up per page of a group, which needs numbers
+    only and so aggregates by hash; the entry page is chosen among those rows.
+    A huge session combines before each shuffle.
     """
     keys = keys or SESSION_KEYS
     is_page = F.coalesce(F.col("eventid") == F.lit(page_event), F.lit(False))
-    url = F.try_element_at(F.col("properties"), F.lit(url_key))
-    return (detail.groupBy(*keys)
-            .agg(F.max(is_page).alias("_has_page"),
-                 F.min(F.when(is_page & url.isNotNull(), F.struct(F.col("timestamp"), url.alias("url")))).alias("_entry"),
-                 (F.max("timestamp") - F.min("timestamp")).alias("session_time"))
+    url = F.when(is_page, F.try_element_at(F.col("properties"), F.lit(url_key)))
+    pages = (detail.select(*keys, "timestamp", is_page.alias("_is_page"), url.alias("_url"))
+             .groupBy(*keys, "_url")
+             .agg(F.max("_is_page").alias("_has_page"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")))
+    return (pages.groupBy(*keys)
+            .agg(F.max("_has_page").alias("_has_page"),
+                 F.min(F.when(F.col("_url").isNotNull(), F.struct("_first", "_url"))).alias("_entry"),
+                 (F.max("_last") - F.min("_first")).alias("session_time"))
             .where(F.col("_has_page"))
-            .select(*keys, F.col("_entry.url").alias("enter_url"), F.col("session_time").cast("long")))
+            .select(*keys, F.col("_entry._url").alias("enter_url"), F.col("session_time").cast("long")))
+
+
+def daily_session_totals(detail: DataFrame, page_event: str = "pageView") -> DataFrame:
+    """Per day: distinct devices and sessions, and number and total time of the session groups with a page view."""
+    is_page = F.coalesce(F.col("eventid") == F.lit(page_event), F.lit(False))
+    groups = (detail.groupBy(*SESSION_KEYS)
+              .agg(F.max(is_page).alias("_has_page"), (F.max("timestamp") - F.min("timestamp")).alias("_time")))
+    return (groups.groupBy("dt")
+            .agg(F.count_distinct("deviceid").alias("active_devices"), F.count_distinct("newsessionid").alias("sessions"),
+                 F.count_if("_has_page").alias("page_view_sessions"),
+                 F.sum(F.when(F.col("_has_page"), F.col("_time"))).alias("total_session_time")))
 
 
 def visit_stats(sessions: DataFrame, by: tuple[str, ...] = ("province",)) -> DataFrame:

@@ -241,14 +241,9 @@ def entry_page_top_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     """Headline numbers per day: active and new devices, sessions and page-view sessions."""
-    clean = _clean(spark, root)
-    active = clean.groupBy("dt").agg(F.count_distinct("deviceid").alias("active_devices"))
     new = (_new_devices(spark, root).groupBy(F.col("create_date").alias("dt"))
            .agg(F.count(F.lit(1)).alias("new_devices")))
-    sessions = _split(spark, root).groupBy("dt").agg(F.count_distinct("newsessionid").alias("sessions"))
-    pv = (_sessions(spark, root).groupBy("dt")
-          .agg(F.count(F.lit(1)).alias("page_view_sessions"), F.sum("session_time").alias("total_session_time")))
-    out = active.join(new, "dt", "left").join(sessions, "dt", "left").join(pv, "dt", "left")
+    out = traffic.daily_session_totals(_detail(spark, root)).join(new, "dt", "left")
     cols = ["active_devices", "new_devices", "sessions", "page_view_sessions", "total_session_time"]
     return out.select("dt", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
@@ -448,6 +443,30 @@ def backfill_date_range(spark: SparkSession, root: str, start=WINDOW_START, end=
     return warehouse.backfill(spark, root, scratch_path(spark, "warehouse"), start, end, days_per_job)
 
 
+def resume_backfill_after_stop(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END,
+                               days_per_job: int = 31, stop_after_writes: int = 8) -> DataFrame:
+    """Recovery drill: a backfill that stops with a day half written, then the same call again.
+
+    The second call resumes at the first unfinished day; the tables end as if
+    nothing had stopped.
+    """
+    class Stop(RuntimeError):
+        pass
+
+    tables, writes = scratch_path(spark, "warehouse-resume"), []
+
+    def stop_midway(table, days):
+        writes.append(table)
+        if len(writes) == stop_after_writes:
+            raise Stop(f"stopped after writing {table} for {days[0]} to {days[-1]}")
+
+    try:
+        warehouse.backfill(spark, root, tables, start, end, days_per_job, stop_midway)
+    except Stop:
+        pass
+    return warehouse.backfill(spark, root, tables, start, end, days_per_job)
+
+
 # ---------------------------------------------------------------- models
 
 def churn_risk_scoring(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from mobilog.operators.events import clean_events, rejected_events, split_sessions
@@ -74,23 +75,21 @@ def _brute_parts(times, gap):
     return parts
 
 
-def test_session_split_matches_brute_force_across_buckets(spark):
+@pytest.mark.parametrize("gap", [0, 1, 1_000, 15_000, 1_800_000])
+def test_session_split_matches_brute_force(spark, gap):
     rng = random.Random(7)
     rows, expect = [], {}
     for s in range(6):
         times = sorted(rng.choice([rng.randint(0, 3_600_000), rng.randint(0, 200_000)]) for _ in range(150))
         # equal timestamps, a gap of exactly the limit and one just over it
-        times += [times[10], times[20] + 15000, times[30] + 15001]
-        parts = _brute_parts(times, 15000)
+        times += [times[10], times[20] + gap, times[30] + gap + 1]
+        parts = _brute_parts(times, gap)
         for t in times:
             rows.append(raw_row(sessionid=f"s{s}", timestamp=T0 + t))
             expect.setdefault((f"s{s}", t), f"s{s}-{parts[t]}")
-    df = frame(spark, rows)
-    for bucket in (1_000, 60_000, 3_600_000):
-        got = {(r.sessionid, r.timestamp - T0): r.newsessionid
-               for r in split_sessions(df, bucket_ms=bucket).collect()}
-        assert got == expect, bucket
-        assert split_sessions(df, bucket_ms=bucket).count() == len(rows)
+    out = split_sessions(frame(spark, rows), gap_ms=gap).collect()
+    assert {(r.sessionid, r.timestamp - T0): r.newsessionid for r in out} == expect
+    assert len(out) == len(rows)
 
 
 def _detail(spark, events):

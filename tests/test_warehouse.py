@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from mobilog.plans import warehouse
+from mobilog.plans import jobs, warehouse
 from tests.conftest import data_dir
 
 TABLES = ["washed", "split", "detail", "sessions", "active_day", "new_device"]
@@ -65,3 +65,9 @@ def test_processing_day_is_validated(spark):
     import pytest
     with pytest.raises(ValueError):
         warehouse.daily_run(spark, data_dir("sf0.001"), tempfile.mkdtemp(), "2026-13-01")
+
+
+def test_recovery_drill_counts_equal_an_uninterrupted_backfill(spark):
+    src, span = data_dir("sf0.001"), ("2026-03-01", "2026-03-04")
+    resumed = jobs.resume_backfill_after_stop(spark, src, *span, days_per_job=2)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, jobs.backfill_date_range(spark, src, *span).collect()))
