@@ -74,7 +74,7 @@ def pack_mixture(docs: DataFrame, ranks_path: str, shares: dict[str, float] | No
     ``window`` tokens, or a smaller power of two.
 
     ``shares`` are the token proportions wanted; by default each source's part of
-    all text.  Documents are dealt by a hash of their id to chunks of about
+    all text.  Documents are dealt by a hash of id and text to chunks of about
     ``chunk_chars`` characters, which are packed on their own.  What the sources
     of a chunk are owed from the chunks before it is known from text lengths
     beforehand, so deficits carry over without packing one chunk after another.
@@ -87,7 +87,7 @@ def pack_mixture(docs: DataFrame, ranks_path: str, shares: dict[str, float] | No
     size = F.char_length("text") + 1
     total = rows.agg(F.sum(size)).head()[0] or 0
     chunks = -(-total // chunk_chars) or 1
-    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
 
     held = rows.groupBy("chunk", "source").agg(F.sum(size).alias("size"))
     if shares is None:

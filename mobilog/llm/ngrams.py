@@ -75,7 +75,7 @@ def backoff_scores(docs: DataFrame, order: int = 2, discount: float = 0.4, id_co
     for every word that it is short of ``order``.  A word that no other document has
     counts as a part of one occurrence, with one more discount.
 
-    Documents are dealt to chunks by a hash of their id.  Every chunk counts its
+    Documents are dealt to chunks by a hash of id and text.  Every chunk counts its
     n-grams; the counts are summed in tables partitioned by n-gram hash and joined
     back to the chunks that have the n-gram, so a frequent one is a single row for
     each chunk.  The tables hold the n-grams of all documents, rare ones included.
@@ -85,7 +85,7 @@ def backoff_scores(docs: DataFrame, order: int = 2, discount: float = 0.4, id_co
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     chunks = -(-(rows.agg(F.sum(F.char_length("text") + 1)).head()[0] or 0) // chunk_chars) or 1
-    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
 
     def read(chunk: pa.Table) -> tuple[pa.Table, Counted]:
         chunk = chunk.sort_by([("doc_id", "ascending"), ("text", "ascending")])
