@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from mobilog.llm.common import written
 from mobilog.llm.tokens import document_ids
 
 Piece = tuple[int, int, int, int, int]
+#: Up to so many rows the chunk borders are sent to every task, about 100 bytes each; more are joined by a shuffle of the texts.
+MOST_SENT = 1_000_000
 
 
-def fill_windows(queues: dict[str, list[tuple[int, int]]], shares: dict[str, float], credits: dict[str, float], window: int,
-                 turn: int) -> Iterator[Piece]:
+def fill_windows(queues: dict[str, list[tuple[int, int]]], shares: dict[str, float], window: int, turn: int) -> Iterator[Piece]:
     """Deal all documents out to windows: (document, start, length, sequence, offset).
 
     ``queues`` holds the documents of each source in order, as (number, tokens).
@@ -30,7 +32,7 @@ def fill_windows(queues: dict[str, list[tuple[int, int]]], shares: dict[str, flo
     """
     waiting = {source: deque(documents) for source, documents in queues.items() if documents}
     left = sum(tokens for documents in waiting.values() for _, tokens in documents)
-    owed = [(-credits.get(source, 0.0), source) for source in sorted(waiting)]
+    owed = [(0.0, source) for source in sorted(waiting)]
     taken = {source: 0 for source in waiting}
     sequence = 0
     while left:
@@ -63,6 +65,33 @@ def fill_windows(queues: dict[str, list[tuple[int, int]]], shares: dict[str, flo
         sequence += 1
 
 
+def deal(rows: DataFrame, chunk_chars: int) -> DataFrame:
+    """The (doc_id, source, text) rows with the ``chunk`` of about ``chunk_chars`` characters that each goes to.
+
+    Each source's documents are lined up by a hash of id and text, and the line is
+    cut into equal lengths of text, one a chunk.  So after any number of chunks a
+    source is at most about one document away from its part of all text.  Lines
+    are added up in parts, and only lengths are sorted, not texts.
+    """
+    rows = rows.withColumn("place", F.xxhash64("doc_id", "text"))
+    lengths = written(rows.select("source", "place", (F.char_length("text") + 1).alias("size")), "text-lengths")
+    chunks = -(-(lengths.agg(F.sum("size")).head()[0] or 0) // chunk_chars) or 1
+    part = F.pmod("place", F.lit(chunks)).alias("part")
+
+    line = W.partitionBy("source")
+    parts = lengths.groupBy("source", part).agg(F.sum("size").alias("held")).select(
+        "source", "part", (F.sum("held").over(line.orderBy("part")) - F.col("held")).alias("before"), F.sum("held").over(line).alias("whole"))
+    end = F.col("before") + F.sum("size").over(W.partitionBy("source", "part").orderBy("place"))
+    chunk = F.least(F.floor((end - 1) / F.col("whole") * chunks), F.lit(chunks - 1)).cast("long")
+    firsts = (lengths.select("*", part).join(parts, ["source", "part"]).withColumn("chunk", chunk)
+              .groupBy("source", "part", "chunk").agg(F.min("place").alias("place")))
+    cuts = written(firsts.groupBy("source", "part").agg(F.sort_array(F.collect_list(F.struct("place", "chunk"))).alias("cuts")), "chunk-cuts")
+    if cuts.count() <= MOST_SENT:
+        cuts = F.broadcast(cuts)
+    passed = F.filter("cuts", lambda cut: cut["place"] <= F.col("place"))
+    return rows.select("*", part).join(cuts, ["source", "part"]).select("doc_id", "source", "text", F.element_at(passed, -1)["chunk"].alias("chunk"))
+
+
 def pack_mixture(docs: DataFrame, ranks_path: str, shares: dict[str, float] | None = None, id_col: str = "doc_id",
                  text_col: str = "text", source_col: str = "source", window: int = 2048, turn: int = 256,
                  chunk_chars: int = 1_000_000, end: int = 1) -> DataFrame:
@@ -73,42 +102,27 @@ def pack_mixture(docs: DataFrame, ranks_path: str, shares: dict[str, float] | No
     a sequence follow each other without a gap from offset 0.  Sequences hold
     ``window`` tokens, or a smaller power of two.
 
-    ``shares`` are the token proportions wanted; by default each source's part of
-    all text.  Documents are dealt by a hash of id and text to chunks of about
-    ``chunk_chars`` characters, which are packed on their own.  What the sources
-    of a chunk are owed from the chunks before it is known from text lengths
-    beforehand, so deficits carry over without packing one chunk after another.
+    Documents are dealt to chunks of about ``chunk_chars`` characters, which hold
+    each source's part of all text to within about one document and are packed on
+    their own.  By default the windows of a chunk have the chunk's proportions, so
+    no source runs out before its end.  ``shares`` are other token proportions
+    wanted; a source with too little text for them lasts for a part of each chunk.
 
     Null texts are empty and hold only ``end``; a null source is a source of its
     own; rows that repeat an id are packed each; no rows give an empty result.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    size = F.char_length("text") + 1
-    total = rows.agg(F.sum(size)).head()[0] or 0
-    chunks = -(-total // chunk_chars) or 1
-    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-
-    held = rows.groupBy("chunk", "source").agg(F.sum(size).alias("size"))
-    if shares is None:
-        wanted = held.groupBy("source").agg((F.sum("size") / max(total, 1)).alias("share"))
-    else:
-        wanted = docs.sparkSession.createDataFrame([(s, v / sum(shares.values())) for s, v in shares.items()], "source string, share double")
-    # After so many chunks a source is due this part of all text; what it had there is known.
-    before = W.partitionBy("source").orderBy("chunk").rowsBetween(W.unboundedPreceding, -1)
-    owed = held.join(wanted, "source").select(F.col("chunk").alias("of_chunk"), F.col("source").alias("of_source"), "share", (
-        F.col("share") * total * F.col("chunk") / chunks - F.coalesce(F.sum("size").over(before), F.lit(0))).alias("owed"))
-
-    def pack(chunk: pa.Table, owed: pa.Table) -> pa.Table:
+
+    def pack(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids = [document_ids(t.as_py(), ranks_path, end) for t in chunk["text"]]
         sources = chunk["source"].to_pylist()
         queues: dict[str, list[tuple[int, int]]] = {}
         for i, source in enumerate(sources):
             queues.setdefault(source, []).append((i, len(ids[i])))
-        rate = sum(map(len, ids)) / max(1, sum(len(t.as_py()) + 1 for t in chunk["text"]))  # tokens a character
-        due = {r["of_source"]: (r["share"], r["owed"] * rate) for r in owed.to_pylist()}
-        pieces = list(fill_windows(queues, {s: d[0] for s, d in due.items()}, {s: d[1] for s, d in due.items()}, window, turn))
+        wanted = shares or {source: sum(tokens for _, tokens in documents) for source, documents in queues.items()}
+        pieces = list(fill_windows(queues, {s: v / sum(wanted.values()) for s, v in wanted.items()}, window, turn))
         document, start, length, sequence, offset = (np.array(c, np.int64) for c in zip(*pieces, strict=True)) if pieces else [np.zeros(0, np.int64)] * 5
         first = (chunk["chunk"][0].as_py() if len(chunk) else 0) << 32
         return pa.table({
@@ -117,5 +131,5 @@ def pack_mixture(docs: DataFrame, ranks_path: str, shares: dict[str, float] | No
             "ids": pa.array([ids[d][s:s + n].astype("<u4").tobytes() for d, s, n, _, _ in pieces], pa.binary()),
             "doc_tokens": np.array([len(ids[d]) for d in document], np.int64), "sequence_id": first + sequence, "offset": offset})
 
-    return rows.groupBy("chunk").cogroup(owed.groupBy("of_chunk")).applyInArrow(
+    return deal(rows, chunk_chars).groupBy("chunk").applyInArrow(
         pack, "doc_id long, source string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
