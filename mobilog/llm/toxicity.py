@@ -26,6 +26,7 @@ LANGUAGES = (*FUNCTION_WORDS, "other")
 CUT = 0.7
 KEPT_WORDS = 200_000
 WORDS_AT_ONCE = 1 << 16
+BINS = 64
 
 
 LANGUAGE_OF = {word: i for i, listed in enumerate(FUNCTION_WORDS.values()) for word in listed}
@@ -201,62 +202,87 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(above + np.log(CUT / (1 - CUT)), -30, 30))))
 
 
-def best_cut(outputs: np.ndarray, labels: np.ndarray) -> float:
-    """The output that parts the classes with the highest F1, midway to the next lower one."""
-    order = np.argsort(-outputs, kind="stable")
-    ranked, hits = outputs[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(labels) + 1) + labels.sum())
-    f1[:-1][ranked[:-1] == ranked[1:]] = -1  # equal outputs stay together
-    at = int(f1.argmax())
-    return float((ranked[at] + ranked[min(at + 1, len(ranked) - 1)]) / 2)
+def best_cut(counts: dict[int, list[int]]) -> float:
+    """The output that parts the classes with the highest F1, midway to the next lower one.
+
+    ``counts`` has the clean and the toxic texts in each bin of outputs.  Without
+    both classes it is 0, where the fitted classes are equally likely.
+    """
+    bins = np.array(sorted(counts, reverse=True), np.int64)
+    clean, toxic = np.array([counts[b] for b in bins.tolist()], np.int64).reshape(-1, 2).T
+    if not clean.sum() or not toxic.sum():
+        return 0.0
+    at = int((2 * np.cumsum(toxic) / (np.cumsum(clean + toxic) + toxic.sum())).argmax())
+    below = bins[at + 1] + 1 if at + 1 < len(bins) else bins[at]
+    return float(bins[at] + below) / 2 / BINS
 
 
-def train(rows: list[tuple[str, int]], fewest: int = 20) -> Classifier:
-    """A classifier from (text, label) rows, with cuts calibrated on every fifth row, left out of training.
+def set_cuts(model: Classifier, counts: list[tuple[int, int, int, int]], fewest: int = 20) -> None:
+    """Set the model's cuts from rows of (language, label, bin, texts).
 
-    A language with fewer than ``fewest`` toxic calibration rows gets a cut between
-    its own and that of all languages.  Without both classes nothing is toxic.
+    A language with fewer than ``fewest`` toxic texts gets a cut between its own
+    and that of all languages.
     """
-    model = Classifier()
-    words = [WORD.findall(text.lower()) for text, _ in rows]
-    labels = np.array([label for _, label in rows], float)
-    if len(set(labels)) < 2:
-        model.cuts[:] = 30
-        return model
-    held = np.zeros(len(rows), bool)
-    for label in (0, 1):  # the same share of either class
-        held[np.flatnonzero(labels == label)[::5]] = True
-    model.fit([w for w, h in zip(words, held, strict=True) if not h], labels[~held])
-    scorer = Scorer(model)
-    outputs = np.array([scorer.output(w) for w, h in zip(words, held, strict=True) if h])
-    languages = np.array([language(w) for w, h in zip(words, held, strict=True) if h])
-    model.cuts[:] = overall = best_cut(outputs, labels[held])
-    for i in range(len(LANGUAGES)):
-        own = languages == i
-        if toxic := labels[held][own].sum():
+    every: dict[int, list[int]] = {}
+    own: list[dict[int, list[int]]] = [{} for _ in LANGUAGES]
+    for spoken, label, place, number in counts:
+        for held in (every, own[spoken]):
+            held.setdefault(place, [0, 0])[label] += number
+    model.cuts[:] = overall = best_cut(every)
+    for i, held in enumerate(own):
+        if toxic := sum(n for _, n in held.values()):
             share = min(1.0, toxic / fewest)
-            model.cuts[i] = share * best_cut(outputs[own], labels[held][own]) + (1 - share) * overall
-    return model
+            model.cuts[i] = share * best_cut(held) + (1 - share) * overall
+
+
+def count_outputs(rows: DataFrame, model: Classifier) -> DataFrame:
+    """(language, label, bin, count) of the model's outputs for (text, label) rows, BINS bins to one unit of output."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            words = [WORD.findall(t.lower()) for t in texts(batch.column(0))]
+            places = [int(np.floor(np.clip(scorer.output(w), -30, 30) * BINS)) for w in words]
+            yield pa.RecordBatch.from_arrays([pa.array(map(language, words), pa.int32()), batch.column(1), pa.array(places, pa.int32())],
+                                             ["language", "label", "bin"])
+
+    return rows.select("text", "label").mapInArrow(run, "language int, label int, bin int").groupBy("language", "label", "bin").count()
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", most_toxic: int = 2000, most_clean: int = 4000,
                    longest: int = 32768) -> Classifier:
-    """A classifier fitted on a bounded sample of the labelled documents.
-
-    The sample has about ``most_toxic`` and ``most_clean`` documents at most, chosen
-    by a hash of their ids, with texts of at most ``longest`` characters.  Labels
-    other than 0 and 1 and rows without an id or text are passed over.
+    """A classifier fitted on a bounded sample of the labelled documents, with cuts from all that are left out for them.
+
+    A fifth of the labelled documents, chosen by a hash of their ids, sets the
+    cuts: all of them are scored, texts of any length, so the classes count as
+    often as they occur.  The sample is from the others and has about
+    ``most_toxic`` and ``most_clean`` documents at most, with texts of at most
+    ``longest`` characters.  Labels other than 0 and 1 and rows without an id or
+    text are passed over.  Without both classes to fit nothing is toxic.
     """
+    for_cuts = F.pmod(F.xxhash64(F.lit("cuts"), "id"), F.lit(5)) == 0
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    counts = dict(known.groupBy("label").count().collect())
+        F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
+    texts_ = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    fitting = known.where(~for_cuts)
+    counts = dict(fitting.groupBy("label").count().collect())
     share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
     wanted = (most_clean / max(1, counts.get(0, 0)), most_toxic / max(1, counts.get(1, 0)))
-    chosen = known.where(share < F.when(F.col("label") == 1, wanted[1]).otherwise(wanted[0])).limit(2 * (most_toxic + most_clean))
-    texts_ = docs.where(F.char_length(text_col) <= longest).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts_.join(F.broadcast(chosen), "id").select("id", "text", "label").collect()
-    return train([(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (zlib.crc32(str(r["id"]).encode()), r["id"]))])
+    chosen = fitting.where(share < F.when(F.col("label") == 1, wanted[1]).otherwise(wanted[0])).limit(2 * (most_toxic + most_clean))
+    rows = texts_.where(F.char_length("text") <= longest).join(F.broadcast(chosen), "id").select("id", "text", "label").collect()
+    rows.sort(key=lambda r: (zlib.crc32(str(r["id"]).encode()), r["id"]))
+
+    model = Classifier()
+    found = np.array([r["label"] for r in rows], float)
+    if len(set(found)) < 2:
+        model.cuts[:] = 30
+        return model
+    model.fit([WORD.findall(r["text"].lower()) for r in rows], found)
+    del rows
+    set_cuts(model, [tuple(r) for r in count_outputs(texts_.where(for_cuts).join(known.where(for_cuts), "id"), model).collect()])
+    return model
 
 
 def toxicity(docs: DataFrame, model: Classifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
