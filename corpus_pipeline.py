@@ -21,30 +21,42 @@ from mobilog.llm.toxicity import CUT as TOXIC_CUT
 from mobilog.llm.toxicity import fit_classifier, toxicity
 
 
+#: Numbers the rows from the first stage on, since ids may be missing or repeated.
+KEY = "row_key"
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones; documents without an id stay.
+    """The rows whose key is not among the rejected ones, which ``rejected`` has as doc_id.
 
-    The rejected ids are written first: Spark then knows how many there are, and
+    The rejected keys are written first: Spark then knows how many there are, and
     texts are shuffled only if they are too many to send to every task.
     """
-    ids = written(rejected.select("doc_id"), "rejected")
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    keys = written(rejected.select(F.col("doc_id").alias(KEY)), "rejected")
+    return docs.join(keys, KEY, "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
-    return without(docs, quality(docs, fit_quality(docs)).where(F.col("score") < QUALITY_CUT))
+    """Documents that the quality classifier does not reject, each with a key of its own for the later stages.
+
+    The keys are written with the documents, so they stay the same when they are read again.
+    """
+    docs = written(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed-documents")
+    return without(docs, quality(docs, fit_quality(docs), KEY).where(F.col("score") < QUALITY_CUT))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject; it learns from the labels of those that are left."""
     model = fit_classifier(docs, read(spark, sf_dir, "labels").where(~held_out()))
-    return without(docs, toxicity(docs, model).where(F.col("score") >= TOXIC_CUT))
+    return without(docs, toxicity(docs, model, KEY).where(F.col("score") >= TOXIC_CUT))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    return without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """Of each group of near duplicates one document: that with the smallest id, or one without an id if none has any."""
+    found = written(near_duplicates(docs, KEY).select("doc_id", "component_id"), "near-duplicates")
+    ids = docs.select(F.col(KEY).alias("doc_id"), F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "doc_id")).alias("first")
+    kept = found.join(ids, "doc_id").groupBy("component_id").agg(first).select("first.doc_id")
+    return without(docs, found.join(kept, "doc_id", "left_anti"))
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
