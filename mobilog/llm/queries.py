@@ -8,14 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mobilog.llm.audit import filter_interactions
 from mobilog.llm.bestfit import pack_best_fit
 from mobilog.llm.bpe import decode, encode, vocabulary
 from mobilog.llm.common import read
 from mobilog.llm.forest import nearest_neighbours
+from mobilog.llm.minhash import shared_shingle_groups
 from mobilog.llm.mixture import pack_mixture
 from mobilog.llm.ngrams import backoff_scores
 from mobilog.llm.quality import CUT as QUALITY_CUT
 from mobilog.llm.quality import fit_quality, quality
+from mobilog.llm.resampling import resample
 from mobilog.llm.secrets import BASE_KINDS, find_secrets, span_names
 from mobilog.llm.simhash import near_duplicates
 from mobilog.llm.topk import largest_products
@@ -88,3 +91,18 @@ def document_mixture_windows(spark: SparkSession, root: str) -> DataFrame:
 def document_language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well the other documents' word pairs foretell each document."""
     return backoff_scores(read(spark, root, "documents"))
+
+
+def document_filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of the filters."""
+    return filter_interactions(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def document_shared_shingle_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles, and which document of each stays."""
+    return shared_shingle_groups(read(spark, root, "documents"), shingle_words=3, percent=85)
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are spread like those of the benchmark."""
+    return resample(read(spark, root, "documents"), read(spark, root, "benchmark"))
