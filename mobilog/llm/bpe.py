@@ -25,6 +25,7 @@ PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 # Runs without white space inside; the split pattern never reaches over their ends.
 CHUNKS = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 KEPT_CHUNKS = 600_000
+KEPT_CHARACTERS = 12_000_000
 KEPT_PAIRS = 600_000
 
 
@@ -41,6 +42,7 @@ class Encoder:
         self.automaton.make_automaton()
         self.pairs: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
+        self.held = 0  # characters of the keys of ``known``
 
     def merge(self, data: bytes) -> list[int]:
         """The definition: merge the adjacent pair of lowest rank, leftmost first, until none is left."""
@@ -95,16 +97,19 @@ class Encoder:
         """A piece's tokens as little-endian 32-bit numbers, looked up if seen before."""
         if (known := self.known.get(piece)) is None:
             known = self.known[piece] = np.array(self.piece(piece.encode()), "<i4").tobytes()
+            self.held += len(piece)
         return known
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids."""
         known = self.known
-        if len(known) >= KEPT_CHUNKS:
+        if len(known) >= KEPT_CHUNKS or self.held >= KEPT_CHARACTERS:
             known.clear()
+            self.held = 0
         found = CHUNKS.findall(text)
         for chunk in set(found).difference(known):
             known[chunk] = b"".join(map(self.packed, PATTERN.findall(chunk)))
+            self.held += len(chunk)
         return np.frombuffer(b"".join(map(known.__getitem__, found)), "<i4")
 
     def decode(self, ids: np.ndarray) -> bytes:

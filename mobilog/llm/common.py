@@ -34,6 +34,14 @@ def texts(column: pa.Array) -> Iterator[str]:
     return (value.as_py() or "" for value in column)
 
 
+def excerpt(text: Column, longest: int, pieces: int = 8) -> Column:
+    """The text, or ``pieces`` equal parts spread over all of a text with more than ``longest`` characters."""
+    size = longest // pieces
+    gap = (F.char_length(text) - size) / (pieces - 1)
+    parts = (text.substr((F.floor(gap * i) + 1).cast("int"), F.lit(size)) for i in range(pieces))
+    return F.when(F.char_length(text) <= longest, text).otherwise(F.concat_ws(" ", *parts))
+
+
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str, zero: bool = True) -> DataFrame:
     """(id, vector) of the rows with an id and a vector of finite components only.
 

@@ -111,14 +111,13 @@ def nearest(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, vectors: np.n
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
                        vector_col: str = "embedding", trees: int = 4, sample_rows: int = 16384, leaves: int = 128,
-                       search_share: float = 0.7, search_least: int = 2000) -> DataFrame:
+                       search_share: float = 0.7) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` rows of ``vectors`` found nearest to each of ``queries``.
 
     Both have an id and a vector column.  score is the Euclidean distance; ties go
     to the smaller id, and a row with the query's own id is no candidate.  The trees are fitted on at most about
     ``sample_rows`` rows; every row is indexed.  A query visits leaves until
-    they hold ``search_share`` of the sample, and at least ``search_least`` of
-    its rows: vectors without much structure need a large share for a recall
+    they hold ``search_share`` of the sample, and at least 20 rows for each wanted one: vectors without much structure need a large share for a recall
     over 0.9, clustered ones a small share.
 
     Rows without an id, and vectors that are null, zero, or hold null or
@@ -132,7 +131,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
     sample = np.array([r["vector"] for r in rows.where(chosen).select("vector").limit(2 * sample_rows).collect()])
     sample = sample.reshape(-1, max(size, 1))
     forest = grow_forest(sample, trees, max(8, len(sample) // leaves))
-    enough = min(len(sample), max(search_least, int(search_share * len(sample))))
+    enough = min(len(sample), max(20 * k, int(search_share * len(sample))))
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
     def place(batches: Iterator[pa.RecordBatch], search: bool) -> Iterator[pa.RecordBatch]:

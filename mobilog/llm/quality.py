@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobilog.llm.common import texts
+from mobilog.llm.common import excerpt, texts
 
 GOOD, NONE, BAD = 0, 1, 2
 FEWEST_WORDS = 12
@@ -132,8 +132,9 @@ def fit_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Votes are counted over all documents, and the labellers' accuracies follow
     from these counts.  The scorer is fitted on about ``sample_rows`` documents at
-    most, chosen by a hash of their ids, with texts of at most ``longest``
-    characters.
+    most, chosen by a hash of their ids, or of their texts where they have none; of a
+    text with more than ``longest`` characters it sees parts from its beginning to
+    its end.
     """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,9 +142,11 @@ def fit_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     patterns = dict(docs.select(F.col(text_col).cast("string")).mapInArrow(vote, "votes int").groupBy("votes").count().collect())
     good = label_model(patterns)
-    share = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30)
-    sample = docs.where((share < sample_rows / max(1, sum(patterns.values()))) & (F.char_length(text_col) <= longest))
-    rows = sorted(r[0] for r in sample.select(text_col).limit(2 * sample_rows).collect())
+    place = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(id_col))
+    share = F.pmod(place, F.lit(1 << 30)) / (1 << 30)
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    sample = docs.where(share < sample_rows / max(1, sum(patterns.values()))).select(excerpt(text, longest))
+    rows = sorted(r[0] for r in sample.limit(2 * sample_rows).collect())
     return fit_scorer([(text, good.get(votes(text), 0.5)) for text in rows])
 
 

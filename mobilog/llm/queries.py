@@ -19,7 +19,7 @@ from mobilog.llm.ngrams import backoff_scores
 from mobilog.llm.quality import CUT as QUALITY_CUT
 from mobilog.llm.quality import fit_quality, quality
 from mobilog.llm.resampling import resample
-from mobilog.llm.secrets import BASE_KINDS, find_secrets, span_names
+from mobilog.llm.secrets import BASE_KINDS, count_spans, find_secrets, span_names
 from mobilog.llm.simhash import near_duplicates
 from mobilog.llm.topk import largest_products
 from mobilog.llm.toxicity import CUT as TOXIC_CUT
@@ -45,7 +45,7 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets found in every document: counts, a checksum of the kinds that always count, and all spans."""
     found = find_secrets(read(spark, root, "documents"))
-    counts = (F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS))
+    counts = (count_spans(i).cast("long").alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(span_names(len(BASE_KINDS)), 256).alias("base_sha256"), span_names().alias("spans"))
 
 

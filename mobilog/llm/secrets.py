@@ -121,6 +121,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.sort_array(F.collect_list(F.when(counts, span))).alias("spans"))
 
 
+def count_spans(kind: int) -> Column:
+    """How many spans are of the kind at place ``kind`` in KINDS."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind))
+
+
 def span_names(kinds: int = len(KINDS)) -> Column:
     """The spans of the first ``kinds`` kinds as text, ``kind:start:end`` joined by commas."""
     names = F.array(*(F.lit(k.name) for k in KINDS))
@@ -138,7 +143,8 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.col("doc_id").alias("found_in"), "text_hash", F.filter("spans", lambda s: s["kind"] != endpoint).alias("spans"))
     found = found.where(F.size("spans") > 0)
     # Values that overlap become one: a value counts from the furthest end before it.
-    values = F.array_sort(F.transform("spans", lambda s: F.struct(s["value_start"].alias("start"), s["end"].alias("end"))))
+    spans = found["spans"]
+    values = F.array_sort(F.transform(spans, lambda s: F.struct(s["value_start"].alias("start"), s["end"].alias("end"))))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
     text = docs[text_col]
 
@@ -150,4 +156,4 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     joined = docs.join(found, docs[id_col].eqNullSafe(found["found_in"]) & (F.xxhash64(text) == found["text_hash"]), "left")
     masked = F.aggregate(values, start, step, lambda done: F.concat(
         F.array_join(F.array_append(done["parts"], F.lit("")), MASK), F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text))))
-    return joined.select(*(F.when(F.col("spans").isNotNull(), masked).otherwise(text).alias(c) if c == text_col else docs[c] for c in docs.columns))
+    return joined.select(*(F.when(spans.isNotNull(), masked).otherwise(text).alias(c) if c == text_col else docs[c] for c in docs.columns))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobilog.llm.common import texts
+from mobilog.llm.common import excerpt, texts
 
 WORD = re.compile(r"\w+")
 #: Frequent short words that tell these languages apart.
@@ -258,8 +258,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     A fifth of the labelled documents, chosen by a hash of their ids, sets the
     cuts: all of them are scored, texts of any length, so the classes count as
     often as they occur.  The sample is from the others and has about
-    ``most_toxic`` and ``most_clean`` documents at most, with texts of at most
-    ``longest`` characters.  Labels other than 0 and 1 and rows without an id or
+    ``most_toxic`` and ``most_clean`` documents at most; of a text with more than
+    ``longest`` characters it has parts from its beginning to its end.  Labels other than 0 and 1 and rows without an id or
     text are passed over.  Without both classes to fit nothing is toxic.
     """
     for_cuts = F.pmod(F.xxhash64(F.lit("cuts"), "id"), F.lit(5)) == 0
@@ -271,7 +271,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
     wanted = (most_clean / max(1, counts.get(0, 0)), most_toxic / max(1, counts.get(1, 0)))
     chosen = fitting.where(share < F.when(F.col("label") == 1, wanted[1]).otherwise(wanted[0])).limit(2 * (most_toxic + most_clean))
-    rows = texts_.where(F.char_length("text") <= longest).join(F.broadcast(chosen), "id").select("id", "text", "label").collect()
+    rows = texts_.join(F.broadcast(chosen), "id").select("id", excerpt(F.col("text"), longest).alias("text"), "label").collect()
     rows.sort(key=lambda r: (zlib.crc32(str(r["id"]).encode()), r["id"]))
 
     model = Classifier()

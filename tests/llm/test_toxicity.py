@@ -42,3 +42,12 @@ def test_long_texts_take_part_in_setting_cuts(spark):
 def test_without_both_classes_nothing_is_toxic(spark):
     docs, labels = labelled(spark, 50, 0)
     assert toxicity(docs, fit_classifier(docs, labels)).where(f"score >= {CUT}").count() == 0
+
+
+def test_toxic_texts_are_learnt_from_long_texts_alone(spark):
+    docs, labels = labelled(spark, 60, 60)
+    docs = docs.selectExpr("doc_id", "repeat(concat(text, ' '), 700) as text")  # about 35,000 characters each
+    rejected = toxicity(docs, fit_classifier(docs, labels)).where(f"score >= {CUT}").join(labels, "doc_id")
+    counts = dict(rejected.groupBy("toxic").count().collect())
+    assert counts[1] > 40
+    assert counts.get(0, 0) < 20

@@ -28,7 +28,7 @@ def good(vectors):
 def test_nearest_neighbours_are_exact_when_all_leaves_are_searched_and_good_otherwise(vectors):
     ids, x = good(vectors)
     ids, x = ids[:-1], x[:-1]  # the zero vector takes no part
-    for options, least in (({}, 1.0), ({"search_share": 0.3, "search_least": 10}, 0.9)):
+    for options, least in (({"search_share": 1.0}, 1.0), ({}, 0.9)):
         found = {}
         for r in nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=5, **options).orderBy("query_id", "rank").collect():
             found.setdefault(r.query_id, []).append((r.vec_id, r.score))
