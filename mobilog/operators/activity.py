@@ -234,3 +234,51 @@ def silent_devices(ranges: DataFrame, day: Column | None = None, thresholds=(3,
 def streak_histogram(streaks: DataFrame) -> DataFrame:
     """Devices per longest-run length."""
     return streaks.groupBy("active_max_day_cnt").agg(F.count(F.lit(1)).alias("devices"))
+
+
+def merged_ranges(ranges: DataFrame, reach: int = 1) -> DataFrame:
+    """(deviceid, start_dt, end_dt) ranges with each end moved ``reach`` - 1 days on, and those that touch made one."""
+    ranges = ranges.select("deviceid", "start_dt", F.date_add("end_dt", reach - 1).alias("end_dt"))
+    earlier = Window.partitionBy("deviceid").orderBy("start_dt", "end_dt").rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.coalesce(F.datediff("start_dt", F.max("end_dt").over(earlier)) > 1, F.lit(True)).cast("int")
+    so_far = Window.partitionBy("deviceid").orderBy("start_dt", "end_dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranges.withColumn("opens", opens).withColumn("part", F.sum("opens").over(so_far))
+            .groupBy("deviceid", "part").agg(F.min("start_dt").alias("start_dt"), F.max("end_dt").alias("end_dt")).drop("part"))
+
+
+def growth_accounting(history: DataFrame, active: DataFrame, new: DataFrame, first_day, last_day) -> DataFrame:
+    """Each day's active devices as new, continuing and returning ones, with devices lost and active within 7 and 30 days.
+
+    ``history`` has ranges of active days before ``first_day``, ``active`` the
+    devices active on each day since, and ``new`` the first day of devices that
+    register in the period.  A device counts as active within 7 days on every day
+    that its ranges reach when they are made 6 days longer.  So days are counted
+    by where ranges begin and end, and no row is copied once for each day.
+    """
+    first, last = F.lit(parse_day(first_day)), F.lit(parse_day(last_day))
+    before = F.date_sub(first, 1)
+    known = history.where(F.col("start_dt") <= before).select("deviceid", "start_dt", F.least("end_dt", before).alias("end_dt"))
+    ranges = merged_ranges(known.unionByName(activity_islands(active.where(F.col("dt").between(first, last)))))
+    parts = []
+    for name, reach in (("active_devices", 1), ("active_7d", 7), ("active_30d", 30)):
+        reached = (ranges if reach == 1 else merged_ranges(ranges, reach)).where(F.col("end_dt") >= first)
+        ends = F.array(F.struct(F.greatest("start_dt", first).alias("dt"), F.lit(1).alias("n")), F.struct(F.date_add("end_dt", 1).alias("dt"), F.lit(-1).alias("n")))
+        parts.append(reached.select(F.explode(ends).alias("e")).groupBy("e.dt").agg(F.sum("e.n").alias(name)))
+    started = ranges.select("deviceid", F.col("start_dt").alias("dt"))
+    parts += [
+        started.groupBy("dt").agg(F.count("*").alias("started")),
+        ranges.groupBy(F.date_add("end_dt", 1).alias("dt")).agg(F.count("*").alias("lost_devices")),
+        new.groupBy(F.col("create_date").alias("dt")).agg(F.count("*").alias("new_devices")),
+        new.join(started, (new["deviceid"] == started["deviceid"]) & (new["create_date"] == started["dt"])).groupBy("dt").agg(F.count("*").alias("new_started")),
+    ]
+    days = active.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("dt"))
+    for part in parts:
+        days = days.join(part, "dt", "left")
+    days = days.fillna(0)
+    # One row for each day of the period.
+    so_far = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumns({name: F.sum(name).over(so_far) for name in ("active_devices", "active_7d", "active_30d")})
+    returning = F.col("started") - F.col("new_started")
+    columns = ["dt", "active_devices", "new_devices", (F.col("active_devices") - F.col("new_devices") - returning).alias("continuing_devices"),
+               returning.alias("returning_devices"), "lost_devices", "active_7d", "active_30d"]
+    return days.select(*columns)

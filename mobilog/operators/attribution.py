@@ -27,17 +27,22 @@ TARGET_EVENT = "提交订单"  # submit order
 TOUCH_EVENTS = ("APP激活", "坑位曝光")  # app activation, slot impression
 ANALYSIS_NAME = "提交订单事件归因分析"  # submit-order event attribution analysis
 MODEL_NAME = "首次触点归因分析"  # first-touch attribution model
+LAST_MODEL_NAME = "末次触点归因分析"  # last-touch attribution model
 
 
 def first_touch_attribution(events: DataFrame, target: str = TARGET_EVENT, touches=TOUCH_EVENTS,
                             analysis_name: str = ANALYSIS_NAME, model_name: str = MODEL_NAME,
-                            ts_col: str = "timestamp", bucket_ms: int = 600_000) -> DataFrame:
+                            ts_col: str = "timestamp", bucket_ms: int = 600_000, last: bool = False) -> DataFrame:
     """One row per journey with a touch: (analysis_name, model_name, deviceid,
-    target_event, attributed_event, weight).  Identical rows are legitimate."""
+    target_event, attributed_event, weight).  Identical rows are legitimate.
+
+    With ``last`` a journey credits its last touch instead of its first.
+    """
+    chosen = F.max if last else F.min
     ev = events.select("deviceid", "eventid", F.col(ts_col).alias("_ts")).where(F.col("eventid").isNotNull())
-    # The earliest touch at each (device, instant): ties go to the smallest event id.
+    # One touch at each (device, instant): the first by event id, or the last.
     touch = (ev.where(F.col("eventid").isin(list(touches)))
-             .groupBy("deviceid", "_ts").agg(F.min("eventid").alias("_touch")))
+             .groupBy("deviceid", "_ts").agg(chosen("eventid").alias("_touch")))
     target_times = ev.where(F.col("eventid") == F.lit(target)).select("deviceid", "_ts").distinct()
     both = (touch.withColumn("_kind", F.lit(0))
             .unionByName(target_times.withColumn("_touch", F.lit(None).cast("string")).withColumn("_kind", F.lit(1)))
@@ -57,10 +62,15 @@ def first_touch_attribution(events: DataFrame, target: str = TARGET_EVENT, touch
                     .withColumn("_closer", F.coalesce(F.col("_next_in"), F.col("_next_later")))
                     .where(F.col("_closer").isNotNull()))
     journeys = (touches_next.groupBy("deviceid", "_closer")
-                .agg(F.min(F.struct("_ts", "_touch")).alias("_first")))
+                .agg(chosen(F.struct("_ts", "_touch")).alias("_credited")))
     return journeys.select(F.lit(analysis_name).alias("analysis_name"), F.lit(model_name).alias("model_name"),
                            "deviceid", F.lit(target).alias("target_event"),
-                           F.col("_first._touch").alias("attributed_event"), F.lit(1).alias("weight"))
+                           F.col("_credited._touch").alias("attributed_event"), F.lit(1).alias("weight"))
+
+
+def last_touch_attribution(events: DataFrame, ts_col: str = "timestamp") -> DataFrame:
+    """As ``first_touch_attribution``, with the credit for each journey's last touch."""
+    return first_touch_attribution(events, model_name=LAST_MODEL_NAME, ts_col=ts_col, last=True)
 
 
 def touch_summary(attributed: DataFrame) -> DataFrame:

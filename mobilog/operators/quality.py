@@ -40,3 +40,24 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
                  F.count_if(F.col("_n") > 1).alias("repeated_groups"))
             .select("dt", "total_rows", "distinct_rows",
                     (F.col("total_rows") - F.col("distinct_rows")).alias("extra_copies"), "repeated_groups"))
+
+
+def heavy_keys(clean: DataFrame, percent: int = 5) -> DataFrame:
+    """Client sessions and devices with more than ``percent`` of a day's events: (dt, key_type, key_value, row_count, day_rows, share).
+
+    A sketch of each day's frequent ids, merged from small ones of every task, names
+    at most 40 * 5 / ``percent`` candidates.  Only their events are counted, so the
+    ids of all other events are never shuffled.
+    """
+    most = 200 // percent
+    keys = {"session": "sessionid", "device": "deviceid"}
+    sketches = clean.groupBy("dt").agg(F.count("*").alias("day_rows"), *(
+        F.expr(f"transform(approx_top_k({column}, {most}, {256 * most}), t -> struct('{name}' as key_type, t.item as key_value))").alias(name)
+        for name, column in keys.items()))
+    likely = sketches.select("dt", "day_rows", F.explode(F.concat(*keys)).alias("key")).select("dt", "day_rows", "key.*")
+    ids = clean.select("dt", F.explode(F.array(*(F.struct(F.lit(name).alias("key_type"), F.col(column).alias("key_value")) for name, column in keys.items()))).alias("key"))
+    # A few rows for each day.
+    counted = (ids.select("dt", "key.*").join(F.broadcast(likely), ["dt", "key_type", "key_value"])
+               .groupBy("dt", "key_type", "key_value", "day_rows").agg(F.count("*").alias("row_count")))
+    return counted.where(100 * F.col("row_count") > percent * F.col("day_rows")).select(
+        "dt", "key_type", "key_value", "row_count", "day_rows", (F.col("row_count") / F.col("day_rows") * 100).alias("share"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobilog.functions.columns import ratio_half_up
+from mobilog.functions.columns import floor_div, ratio_half_up
 
 SESSION_KEYS = ["dt", "deviceid", "newsessionid", "province", "city", "district", "devicetype"]
 
@@ -108,3 +108,33 @@ def device_daily_profile(split: DataFrame, page_event: str = "pageView") -> Data
                  F.count_if(is_page).alias("page_views"),
                  F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
             .withColumn("active_span_ms", F.col("last_ts") - F.col("first_ts")))
+
+
+def page_flow(split: DataFrame, page_event: str = "pageView", url_key: str = "url", bucket_ms: int = 600_000) -> DataFrame:
+    """Moves between pages within re-cut sessions: (dt, from_url, to_url, moves, devices, time_ms).
+
+    A session's views are its distinct (timestamp, url) pairs in this order.  Each
+    view leads to the next one; the first also comes from null and the last
+    leads to null, so as many moves lead into a page as out of it.
+
+    A huge session is never ordered whole: views are ordered in buckets of
+    ``bucket_ms``, and a bucket's last view finds its successor in a list of
+    the buckets' first views.
+    """
+    session = ["dt", "deviceid", "newsessionid"]
+    url = F.try_element_at(F.col("properties"), F.lit(url_key))
+    views = (split.where(F.col("eventid") == page_event).select(*session, "timestamp", url.alias("url"), floor_div("timestamp", bucket_ms).alias("bucket"))
+             .where(F.col("url").isNotNull()).groupBy(*session, "bucket", "timestamp", "url").agg(F.lit(1).alias("one")))
+    view = F.struct("timestamp", "url")
+    buckets = views.groupBy(*session, "bucket").agg(F.min(view).alias("first"))
+    across = Window.partitionBy(*session).orderBy("bucket")
+    buckets = buckets.select(*session, "bucket", F.lead("first").over(across).alias("later"), F.lag("bucket").over(across).isNull().alias("opens"))
+    inside = Window.partitionBy(*session, "bucket").orderBy("timestamp", "url")
+    views = (views.withColumns({"next": F.lead(view).over(inside), "leads": F.row_number().over(inside) == 1})
+             .join(buckets, [*session, "bucket"]).withColumn("next", F.coalesce("next", "later")))
+    move = F.struct(F.col("url").alias("from_url"), F.col("next.url").alias("to_url"), (F.col("next.timestamp") - F.col("timestamp")).alias("ms"))
+    entry = F.struct(F.lit(None).cast("string").alias("from_url"), F.col("url").alias("to_url"), F.lit(None).cast("long").alias("ms"))
+    moves = views.select("dt", "deviceid", F.explode(F.when(F.col("opens") & F.col("leads"), F.array(entry, move)).otherwise(F.array(move))).alias("move"))
+    per_device = moves.groupBy("dt", "move.from_url", "move.to_url", "deviceid").agg(F.count("*").alias("moves"), F.sum("move.ms").alias("ms"))
+    return per_device.groupBy("dt", "from_url", "to_url").agg(
+        F.sum("moves").alias("moves"), F.count("*").alias("devices"), F.sum("ms").alias("time_ms"))

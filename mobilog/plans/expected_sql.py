@@ -405,7 +405,28 @@ SELECT funnel_name, step, user_count,
 FROM step_counts WINDOW w AS (PARTITION BY funnel_name, funnel_starttime, funnel_endtime ORDER BY step)"""
 
 
-def _attribution(source: str, ts: str) -> str:
+FUNNEL_TIME_TO_CONVERT = "WITH RECURSIVE " + ",\n".join(
+    c.strip() for c in (_CLEAN_CTE, _DEFS_CTE, _PROGRESS_CTES)) + """,
+reached AS (
+  SELECT w.funnel_name, w.deviceid, w.k, f."timestamp" - lag(f."timestamp") OVER (PARTITION BY w.funnel_name, w.deviceid ORDER BY w.k) AS ms
+  FROM walk w JOIN fev f USING (funnel_name, deviceid, seq)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY funnel_name, k ORDER BY ms) AS r, count(*) OVER (PARTITION BY funnel_name, k) AS n
+  FROM reached WHERE k > 1)
+SELECT d.funnel_name, d.step_no AS step, count(r.ms) AS devices, min(ms) AS min_ms,
+       min(ms) FILTER (WHERE 2 * r >= n) AS p50_ms, min(ms) FILTER (WHERE 10 * r >= 9 * n) AS p90_ms, max(ms) AS max_ms
+FROM defs d LEFT JOIN ranked r ON r.funnel_name = d.funnel_name AND r.k = d.step_no
+WHERE d.step_no > 1 GROUP BY ALL"""
+
+QUARANTINE_REJECTED_FUNNELS = """
+SELECT s.*, CASE WHEN funnel_name IS NULL THEN 'no_name' WHEN b.no_step THEN 'no_step' WHEN b.no_event THEN 'no_eventid' ELSE 'repeated_step' END AS reason
+FROM funnel_steps s LEFT JOIN (
+  SELECT funnel_name, count_if(step IS NULL) > 0 AS no_step, count_if(eventid IS NULL OR eventid = '') > 0 AS no_event,
+         count(step) > count(DISTINCT step) AS again FROM funnel_steps WHERE funnel_name IS NOT NULL GROUP BY funnel_name) b USING (funnel_name)
+WHERE funnel_name IS NULL OR b.no_step OR b.no_event OR b.again"""
+
+
+def _attribution(source: str, ts: str, model: str = "首次触点归因分析", pick: str = "arg_min") -> str:
     return f"""
 WITH ev AS (
   SELECT deviceid, eventid, {ts} AS ts FROM {source} WHERE eventid IS NOT NULL
@@ -417,17 +438,19 @@ ordered AS (
   FROM ev),
 closed AS (SELECT deviceid, count(*) AS targets FROM ev WHERE eventid = '提交订单' GROUP BY deviceid),
 firsts AS (
-  SELECT o.deviceid, o.journey, arg_min(o.eventid, (o.ts, o.eventid)) AS attributed_event
+  SELECT o.deviceid, o.journey, {pick}(o.eventid, (o.ts, o.eventid)) AS attributed_event
   FROM ordered o JOIN closed c USING (deviceid)
   WHERE o.eventid <> '提交订单' AND o.journey < c.targets
   GROUP BY o.deviceid, o.journey)
-SELECT '提交订单事件归因分析' AS analysis_name, '首次触点归因分析' AS model_name, deviceid,
+SELECT '提交订单事件归因分析' AS analysis_name, '{model}' AS model_name, deviceid,
        '提交订单' AS target_event, attributed_event, 1 AS weight
 FROM firsts"""
 
 
 FIRST_TOUCH_ATTRIBUTION = _attribution("event_trail", "ts")
 
+ATTRIBUTION_LAST_TOUCH = _attribution("event_trail", "ts", "末次触点归因分析", "arg_max")
+
 FIRST_TOUCH_ATTRIBUTION_ON_DETAIL = _with(_CLEAN_CTE).rstrip() + ", " + _attribution("clean", '"timestamp"').strip()[5:]
 
 ATTRIBUTION_TOUCH_SUMMARY = f"""
@@ -438,6 +461,58 @@ FROM a GROUP BY attributed_event"""
 
 
 # Job name -> expected-result SQL, for the jobs that have one.
+# ---------------------------------------------------------------- studies of traffic and devices
+
+PAGE_FLOW_DAILY = _with(_CLEAN_CTE, _split_cte()) + """
+, views AS (
+  SELECT DISTINCT dt, deviceid, newsessionid, "timestamp" AS ts, properties['url'] AS url
+  FROM split WHERE eventid = 'pageView' AND properties['url'] IS NOT NULL),
+ordered AS (
+  SELECT *, row_number() OVER w AS r, lead(url) OVER w AS next_url, lead(ts) OVER w - ts AS ms
+  FROM views WINDOW w AS (PARTITION BY dt, deviceid, newsessionid ORDER BY ts, url)),
+moves AS (
+  SELECT dt, deviceid, url AS from_url, next_url AS to_url, ms FROM ordered
+  UNION ALL SELECT dt, deviceid, NULL, url, NULL FROM ordered WHERE r = 1)
+SELECT dt, from_url, to_url, count(*) AS moves, count(DISTINCT deviceid) AS devices, CAST(sum(ms) AS BIGINT) AS time_ms FROM moves GROUP BY ALL"""
+
+SESSION_SPLIT_SKEW_AUDIT = _with(_CLEAN_CTE) + """
+SELECT k.dt, key_type, key_value, row_count, day_rows, row_count / day_rows * 100 AS share
+FROM (SELECT dt, 'session' AS key_type, sessionid AS key_value, count(*) AS row_count FROM clean GROUP BY ALL
+      UNION ALL SELECT dt, 'device', deviceid, count(*) FROM clean GROUP BY ALL) k
+JOIN (SELECT dt, count(*) AS day_rows FROM clean GROUP BY dt) d USING (dt)
+WHERE 20 * row_count > day_rows"""
+
+DEVICE_GROWTH_ACCOUNTING = _with(_CLEAN_CTE, _NEW_CTE) + """
+, days AS (SELECT CAST(d AS DATE) AS dt FROM range(DATE '2026-03-01', DATE '2026-05-01', INTERVAL 1 DAY) r(d)),
+active AS (
+  SELECT DISTINCT deviceid, dt FROM clean
+  UNION SELECT deviceid, CAST(unnest(range(start_dt, least(end_dt, DATE '2026-02-28') + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE)
+  FROM active_range_snapshot WHERE dt = DATE '2026-02-28'),
+marked AS (
+  SELECT a.deviceid, a.dt, n.deviceid IS NOT NULL AS is_new, b.deviceid IS NOT NULL AS was_active
+  FROM active a LEFT JOIN new_dev n ON n.deviceid = a.deviceid AND n.create_date = a.dt
+  LEFT JOIN active b ON b.deviceid = a.deviceid AND b.dt = a.dt - 1),
+lost AS (SELECT a.dt + 1 AS dt, count(*) AS n FROM active a ANTI JOIN active b ON b.deviceid = a.deviceid AND b.dt = a.dt + 1 GROUP BY ALL)
+SELECT dt, (SELECT count(*) FROM marked m WHERE m.dt = d.dt) AS active_devices,
+       (SELECT count(*) FROM marked m WHERE m.dt = d.dt AND is_new) AS new_devices,
+       (SELECT count(*) FROM marked m WHERE m.dt = d.dt AND NOT is_new AND was_active) AS continuing_devices,
+       (SELECT count(*) FROM marked m WHERE m.dt = d.dt AND NOT is_new AND NOT was_active) AS returning_devices,
+       coalesce((SELECT n FROM lost l WHERE l.dt = d.dt), 0) AS lost_devices,
+       (SELECT count(DISTINCT deviceid) FROM active a WHERE a.dt BETWEEN d.dt - 6 AND d.dt) AS active_7d,
+       (SELECT count(DISTINCT deviceid) FROM active a WHERE a.dt BETWEEN d.dt - 29 AND d.dt) AS active_30d
+FROM days d"""
+
+NEAREST_STREET_FOR_UNKNOWN_POINTS = f"""
+WITH missed AS ({RESOLVE_GEO_MISSES}),
+known AS (SELECT * FROM ({BUILD_AREA_GEO_DIMENSION}) WHERE {_valid()}),
+far AS (
+  SELECT m.latitude, m.longitude, k.province, k.city, k.region, k.street,
+         2 * 6371 * asin(sqrt(least(1, pow(sin(radians(k.latitude - m.latitude) / 2), 2)
+           + cos(radians(m.latitude)) * cos(radians(k.latitude)) * pow(sin(radians(k.longitude - m.longitude) / 2), 2)))) AS km
+  FROM missed m LEFT JOIN known k ON true WHERE NOT m.resolved)
+SELECT latitude, longitude, province, city, region AS district, street, km AS distance_km
+FROM far QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY round(km, 9), province NULLS LAST, city NULLS LAST, region NULLS LAST, street NULLS LAST) = 1"""
+
 EXPECTED_SQL = {
     "wash_event_log": WASH_EVENT_LOG,
     "split_event_sessions": SPLIT_EVENT_SESSIONS,
@@ -480,6 +555,13 @@ EXPECTED_SQL = {
     "first_touch_attribution": FIRST_TOUCH_ATTRIBUTION,
     "first_touch_attribution_on_detail": FIRST_TOUCH_ATTRIBUTION_ON_DETAIL,
     "attribution_touch_summary": ATTRIBUTION_TOUCH_SUMMARY,
+    "attribution_last_touch": ATTRIBUTION_LAST_TOUCH,
+    "funnel_time_to_convert": FUNNEL_TIME_TO_CONVERT,
+    "quarantine_rejected_funnels": QUARANTINE_REJECTED_FUNNELS,
+    "page_flow_daily": PAGE_FLOW_DAILY,
+    "session_split_skew_audit": SESSION_SPLIT_SKEW_AUDIT,
+    "device_growth_accounting": DEVICE_GROWTH_ACCOUNTING,
+    "nearest_street_for_unknown_points": NEAREST_STREET_FOR_UNKNOWN_POINTS,
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mobilog.functions.columns import geohash5, valid_point
 from mobilog.operators import activity as act
-from mobilog.operators import approx, attribution, events, funnel, geo, quality, retention, traffic
+from mobilog.operators import approx, attribution, events, funnel, geo, nearest, paths, quality, retention, traffic
 from mobilog.plans import warehouse
 from mobilog.plans.activity import rolling_snapshots
 from mobilog.session import scratch_path
@@ -123,6 +123,11 @@ def duplicate_event_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_audit(_raw(spark, root))
 
 
+def session_split_skew_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Client sessions and devices with more than five percent of a day's clean events."""
+    return quality.heavy_keys(_clean(spark, root))
+
+
 def event_type_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Clean events and distinct devices per day and exact event id."""
     return (_clean(spark, root).groupBy("dt", "eventid")
@@ -210,6 +215,11 @@ def geohash_cell_activity(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("deviceid").alias("devices")))
 
 
+def nearest_street_for_unknown_points(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest known street of every point that neither the dimension nor a stored reply names."""
+    return nearest.nearest_streets(resolve_geo_misses(spark, root).where(~F.col("resolved")), _dimension(spark, root))
+
+
 # ---------------------------------------------------------------- traffic
 
 def session_aggregation_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -248,6 +258,11 @@ def daily_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     return out.select("dt", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
 
+def page_flow_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Moves between pages within sessions, per day, with where sessions enter and leave."""
+    return traffic.page_flow(_split(spark, root))
+
+
 # ---------------------------------------------------------------- activity
 
 def daily_active_devices(spark: SparkSession, root: str) -> DataFrame:
@@ -319,6 +334,12 @@ def streak_bands_daily(spark: SparkSession, root: str, start=WINDOW_START, end=W
     return act.streak_buckets(_all_snapshots(spark, root, start, end))
 
 
+def device_growth_accounting(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """Each day's active devices as new, continuing and returning, with devices lost and rolling active devices."""
+    history = _snapshot(spark, root).where(F.col("dt") == F.date_sub(F.lit(parse_day(start)), 1))
+    return act.growth_accounting(history, _active(spark, root), _new_devices(spark, root, start, end), start, end)
+
+
 # ---------------------------------------------------------------- acquisition and retention
 
 def new_device_registration(spark: SparkSession, root: str) -> DataFrame:
@@ -403,6 +424,27 @@ def attribution_touch_summary(spark: SparkSession, root: str) -> DataFrame:
     return attribution.touch_summary(first_touch_attribution(spark, root))
 
 
+def attribution_last_touch(spark: SparkSession, root: str) -> DataFrame:
+    """Last-touch credit of submit-order conversions over the narrow event trail."""
+    return attribution.last_touch_attribution(read_table(spark, root, "event_trail"), ts_col="ts")
+
+
+def funnel_time_to_convert(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+    """How long devices took from each funnel step to the next."""
+    return funnel.time_to_convert(_clean(spark, root), _funnel_defs(spark, root), start, end)
+
+
+def quarantine_rejected_funnels(spark: SparkSession, root: str) -> DataFrame:
+    """Every funnel-definition row that loading rejects, with the reason."""
+    return funnel.rejected_definitions(read_table(spark, root, "funnel_steps"))
+
+
+def frequent_event_paths(spark: SparkSession, root: str, percent: int = 5) -> DataFrame:
+    """Ordered paths of two to four events that at least ``percent`` of all daily device journeys contain."""
+    found = paths.frequent_paths(_clean(spark, root), percent)
+    return found.select(*(F.get("path", i).alias(f"step{i + 1}") for i in range(4)), "journeys", "share")
+
+
 # ---------------------------------------------------------------- approximate reports
 
 def approx_daily_active_devices(spark: SparkSession, root: str) -> DataFrame:
