@@ -12,15 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobilog.functions.columns import geohash5, round6, valid_point
-from mobilog.operators.joins import sized_broadcast
+from mobilog.operators.joins import measured
 from mobilog.schemas import GEO_DIMENSION_COLUMNS, UNKNOWN_PLACE
 from mobilog.session import checkpoint_root
 
-# A cell-keyed dimension holds at most 32**5 rows; it is broadcast only when a
-# count shows it is below this many rows, otherwise the join shuffles.
-DIMENSION_BROADCAST_ROWS = 2_000_000
-# Stored replies (one row per point) are broadcast below this many rows.
-REPLY_BROADCAST_ROWS = 1_000_000
 
 
 def flatten_areas(areas: DataFrame, root_parent: int = 0) -> DataFrame:
@@ -95,7 +90,7 @@ def enrich_geo_classified(events: DataFrame, dim: DataFrame | None, replies: Dat
 
     ``geo_source`` is 'dimension', 'reply', 'unknown' or 'no_point'.  The row
     count never changes.  The cell lookup is a broadcast join when the
-    dimension's cell count is small (it is checked), and only the rows that
+    dimension's cells take little space (it is checked), and only the rows that
     miss the dimension are shuffled to meet the stored replies on their exact
     rounded point.
     """
@@ -105,18 +100,17 @@ def enrich_geo_classified(events: DataFrame, dim: DataFrame | None, replies: Dat
           .withColumn("_lon", F.when(F.col("_ok"), round6("longitude")))
           .withColumn("_cell", geohash5()))
     if dim is not None:
-        cells = cell_names(dim).withColumn("_hit", F.lit(True))
-        ev = ev.join(sized_broadcast(cells, DIMENSION_BROADCAST_ROWS), ev["_cell"] == cells["geohash5"], "left")
+        cells, _ = measured(cell_names(dim).withColumn("_hit", F.lit(True)))
+        ev = ev.join(cells, ev["_cell"] == cells["geohash5"], "left")
     else:
         ev = (ev.withColumn("_hit", F.lit(None).cast("boolean"))
               .withColumn("d_province", F.lit(None).cast("string"))
               .withColumn("d_city", F.lit(None).cast("string"))
               .withColumn("d_district", F.lit(None).cast("string")))
-    answers = reply_names(replies)
-    small_answers = sized_broadcast(answers, REPLY_BROADCAST_ROWS)
-    if small_answers is not answers:
-        # Few stored replies (checked): one pass with both lookups broadcast.
-        joined = ev.join(small_answers, (F.col("_lat") == F.col("_r_lat")) & (F.col("_lon") == F.col("_r_lon"))
+    answers, few = measured(reply_names(replies))
+    if few:
+        # One pass with both lookups broadcast.
+        joined = ev.join(answers, (F.col("_lat") == F.col("_r_lat")) & (F.col("_lon") == F.col("_r_lon"))
                          & F.col("_hit").isNull(), "left")
         src = (F.when(~F.col("_ok"), F.lit("no_point")).when(F.col("_hit").isNotNull(), F.lit("dimension"))
                .when(F.col("r_province").isNotNull(), F.lit("reply")).otherwise(F.lit("unknown")))
@@ -166,7 +160,7 @@ def resolve_geo_misses(events: DataFrame, dim: DataFrame, replies: DataFrame,
            .distinct())
     pts = assign_geo_cells(pts, out="_cell")
     cells = dim.where(F.col("geohash5").isNotNull()).select(F.col("geohash5").alias("_cell")).distinct()
-    miss = pts.join(sized_broadcast(cells, DIMENSION_BROADCAST_ROWS), "_cell", "left_anti")
+    miss = pts.join(measured(cells)[0], "_cell", "left_anti")
     answers = reply_names(replies)
     out = miss.join(answers, (miss["latitude"] == answers["_r_lat"]) & (miss["longitude"] == answers["_r_lon"]), "left")
     hit = F.col("r_province").isNotNull()

@@ -1,17 +1,23 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers with a size check before broadcasting."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobilog.session import stored
 
-def sized_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``small`` for broadcast only if it has at most ``max_rows`` rows.
+# Parquet files of this size take about ten times as much memory at worst.
+BROADCAST_BYTES = 16 << 20
 
-    The count runs over the small side only.  Beyond the limit the frame is
-    returned unchanged, and the join shuffles both sides (adaptive execution
-    may still pick a broadcast from measured sizes, and splits skewed keys).
+
+def measured(small: DataFrame, max_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """The small side of a join as a stored table, and whether it is small enough to be sent to every task.
+
+    The side is computed once, and its files say how large it is.  If it is small,
+    it is marked for broadcast; otherwise the join shuffles both sides, and
+    adaptive execution splits skewed keys.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    small = stored(small, "small-side")
+    size = small._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return (F.broadcast(small), True) if size <= max_bytes else (small, False)

@@ -13,13 +13,11 @@ import datetime as _dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobilog.session import checkpoint_root
+from mobilog.session import stored
 from mobilog.sources.tables import parse_day
 
 LOOKBACK_DAYS = 28
@@ -74,16 +72,43 @@ def churn_labels(daily: DataFrame, cutoffs) -> DataFrame:
             .select("deviceid", "cutoff").distinct().withColumn("_returned", F.lit(True)))
 
 
-def _logistic(features: list[str]) -> Pipeline:
-    return Pipeline(stages=[
+def fit_probability(rows: DataFrame, features: list[str]) -> Column:
+    """The probability of label 1 as a column over the features, from a logistic regression fitted to the rows.
+
+    Null without rows to fit.  The coefficients are taken over into a plain
+    expression, so scoring needs no model object on the executors.
+    """
+    if rows.isEmpty():
+        return F.lit(None).cast("double")
+    _, scaler, model = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_x", labelCol="label", maxIter=50, regParam=0.01),
-    ])
+    ]).fit(rows).stages
+    score = F.lit(float(model.intercept))
+    for name, weight, mean, deviation in zip(features, model.coefficients, scaler.mean, scaler.std, strict=True):
+        if deviation:
+            score = score + (F.col(name) - float(mean)) * float(weight / deviation)
+    return 1 / (1 + F.exp(-score))
+
+
+def ranking_quality(rows: DataFrame, probability: Column, bins: int = 10_000) -> float | None:
+    """The chance that a row with label 1 has a higher probability than one with label 0 (AUC), to within one bin.
+
+    None unless both labels occur.
+    """
+    counts = (rows.groupBy(F.floor(probability * bins).alias("bin"))
+              .agg(F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros")).where("bin is not null").orderBy("bin").collect())
+    ones, zeros = sum(r["ones"] for r in counts), sum(r["zeros"] for r in counts)
+    won, lower = 0.0, 0
+    for r in counts:
+        won += r["ones"] * (lower + r["zeros"] / 2)
+        lower += r["zeros"]
+    return won / (ones * zeros) if ones and zeros else None
 
 
 def fit_churn_model(daily: DataFrame, first_seen: DataFrame, first_day, last_day):
-    """Train on weekly cutoffs whose horizon is fully observed; returns (model, test AUC, scoring cutoff).
+    """Train on weekly cutoffs whose horizon is fully observed; returns (probability, test AUC, scoring cutoff).
 
     The latest such cutoff is the test; training ends a whole horizon before it,
     so no training label looks into the test period.
@@ -94,15 +119,12 @@ def fit_churn_model(daily: DataFrame, first_seen: DataFrame, first_day, last_day
     labeled = (churn_features(daily, first_seen, train_cuts)
                .join(churn_labels(daily, train_cuts), ["deviceid", "cutoff"], "left")
                .withColumn("label", F.when(F.col("_returned"), 0.0).otherwise(1.0)))
-    checkpoint_root(daily.sparkSession)
-    labeled = labeled.checkpoint()  # fitting and evaluation read the rows several times
+    labeled = stored(labeled, "churn-rows")  # fitting and evaluation read the rows several times
     test_cut = max(train_cuts)
     train = labeled.where(F.col("cutoff") <= F.lit(test_cut - _dt.timedelta(days=HORIZON_DAYS)))
     test = labeled.where(F.col("cutoff") == F.lit(test_cut))
-    model = _logistic(CHURN_FEATURES).fit(train)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(
-        model.transform(test))
-    return model, auc, last
+    probability = fit_probability(train, CHURN_FEATURES)
+    return probability, ranking_quality(test, probability), last
 
 
 def churn_scores(daily: DataFrame, first_seen: DataFrame, first_day, last_day) -> DataFrame:
@@ -111,15 +133,15 @@ def churn_scores(daily: DataFrame, first_seen: DataFrame, first_day, last_day) -
     ``churn_risk`` is the model's probability that the device makes no clean
     event in the next HORIZON_DAYS days; ``risk_band`` cuts it at 0.5 and 0.8.
     """
-    model, auc, last = fit_churn_model(daily, first_seen, first_day, last_day)
+    probability, auc, last = fit_churn_model(daily, first_seen, first_day, last_day)
     current = churn_features(daily, first_seen, [last])
-    scored = model.transform(current).withColumn("churn_risk", vector_to_array("probability")[1])
+    scored = current.withColumn("churn_risk", probability)
     return scored.select(
         F.col("cutoff").alias("dt"), "deviceid", "churn_risk",
         F.when(F.col("churn_risk") >= 0.8, "high").when(F.col("churn_risk") >= 0.5, "medium")
         .otherwise("low").alias("risk_band"),
         "active_7", "active_14", "days_since_last", "tenure_days",
-        F.lit(float(auc)).alias("holdout_auc"))
+        F.lit(auc).cast("double").alias("holdout_auc"))
 
 
 def return_dataset(clean: DataFrame, registry: DataFrame) -> DataFrame:
@@ -148,18 +170,16 @@ def return_predictions(clean: DataFrame, registry: DataFrame, train_fraction: fl
 
     Trained on the earliest cohorts (``train_fraction`` of the days with a
     known outcome) and applied to every cohort; ``holdout_auc`` is measured on
-    the later known cohorts only.
+    the later known cohorts only.  Without a known outcome the probability is null.
     """
-    checkpoint_root(clean.sparkSession)
-    data = return_dataset(clean, registry).checkpoint()
+    data = stored(return_dataset(clean, registry), "return-rows")
     days = sorted(r[0] for r in data.where("known").select("create_date").distinct().collect())
-    split = days[max(0, min(len(days) - 1, int(len(days) * train_fraction)))]
+    split = days[min(len(days) - 1, int(len(days) * train_fraction))] if days else _dt.date(1970, 1, 1)
     known = data.where("known")
-    model = _logistic(RETURN_FEATURES).fit(known.where(F.col("create_date") < F.lit(split)))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(
-        model.transform(known.where(F.col("create_date") >= F.lit(split))))
-    scored = model.transform(data).withColumn("return_probability", vector_to_array("probability")[1])
+    probability = fit_probability(known.where(F.col("create_date") < F.lit(split)), RETURN_FEATURES)
+    auc = ranking_quality(known.where(F.col("create_date") >= F.lit(split)), probability)
+    scored = data.withColumn("return_probability", probability)
     return scored.select("deviceid", "create_date", "return_probability",
                          F.when(F.col("known"), F.col("label") == 1.0).alias("returned"),
                          (F.col("create_date") < F.lit(split)).alias("in_training"),
-                         F.lit(float(auc)).alias("holdout_auc"))
+                         F.lit(auc).cast("double").alias("holdout_auc"))

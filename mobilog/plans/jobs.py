@@ -20,8 +20,10 @@ from mobilog.operators import activity as act
 from mobilog.operators import approx, attribution, events, funnel, geo, nearest, paths, quality, retention, traffic
 from mobilog.plans import warehouse
 from mobilog.plans.activity import rolling_snapshots
+from mobilog.plans.tables import appends, creates, keeps
+from mobilog.schemas import GEO_DIMENSION
 from mobilog.session import scratch_path
-from mobilog.sources.sinks import append_rows
+from mobilog.sources.sinks import append_rows, create_table, path_exists, replace_partitions
 from mobilog.sources.tables import parse_day, read_table, scan_partitions
 
 WINDOW_START = "2026-03-01"  # first day of the standard reporting window
@@ -88,11 +90,13 @@ def _progress(spark, root, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
 
 # ---------------------------------------------------------------- event preparation
 
+@keeps("washed", "dt")
 def wash_event_log(spark: SparkSession, root: str) -> DataFrame:
     """Clean raw events of every day (see ``events.clean_events``)."""
     return _clean(spark, root)
 
 
+@keeps("split", "dt")
 def split_event_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Washed events with sessions re-cut at gaps over 15 seconds."""
     return _split(spark, root)
@@ -108,6 +112,7 @@ def wash_rejection_report(spark: SparkSession, root: str) -> DataFrame:
     return events.rejection_counts(_raw(spark, root))
 
 
+@keeps("rejected", "dt")
 def quarantine_rejected_events(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected raw row with its reason."""
     return events.rejected_events(_raw(spark, root))
@@ -141,6 +146,7 @@ def device_daily_activity_profile(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- geography
 
+@creates("area_dimension")
 def build_area_geo_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The street-level geo dimension keyed by geohash cell."""
     return _dimension(spark, root)
@@ -151,11 +157,26 @@ def assign_geohash_cells(spark: SparkSession, root: str) -> DataFrame:
     return geo.distinct_point_cells(_raw(spark, root))
 
 
-def enrich_event_detail(spark: SparkSession, root: str) -> DataFrame:
-    """Split events with province, city and district."""
-    return _detail(spark, root)
+def enrich_event_detail(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Split events with province, city and district, kept by day; points that replies name join the geo dimension."""
+    tables = tables or scratch_path(spark, "tables")
+    detail = replace_partitions(_detail(spark, root), f"{tables}/detail", ["dt"])
+    dimension = _dimension(spark, root)
+    _grow(dimension, geo.resolve_geo_misses(detail, dimension, read_table(spark, root, "geo_replies")), tables)
+    return detail
 
 
+def _grow(dimension: DataFrame, misses: DataFrame, tables: str) -> DataFrame:
+    """The stored geo dimension, created if it is not there, with each resolved point appended once."""
+    spark, path = dimension.sparkSession, f"{tables}/geo_dimension"
+    if not path_exists(spark, path):
+        create_table(dimension, path)
+    held = spark.read.schema(GEO_DIMENSION).parquet(path)
+    append_rows(geo.new_dimension_rows(held, misses), path)
+    return spark.read.schema(GEO_DIMENSION).parquet(path)
+
+
+@keeps("detail", "dt")
 def enrich_event_detail_without_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Split events named from stored geocoder replies alone."""
     return geo.enrich_geo(_split(spark, root), None, read_table(spark, root, "geo_replies"))
@@ -166,9 +187,9 @@ def resolve_geo_misses(spark: SparkSession, root: str) -> DataFrame:
     return geo.resolve_geo_misses(_clean(spark, root), _dimension(spark, root), read_table(spark, root, "geo_replies"))
 
 
-def grow_geo_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The dimension grown with successfully resolved miss points."""
-    return geo.grow_geo_dimension(_dimension(spark, root), resolve_geo_misses(spark, root))
+def grow_geo_dimension(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """The stored dimension after successfully resolved miss points were appended; a rerun appends none."""
+    return _grow(_dimension(spark, root), resolve_geo_misses(spark, root), tables or scratch_path(spark, "tables"))
 
 
 def geo_cell_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -176,6 +197,7 @@ def geo_cell_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return geo.cell_conflicts(_dimension(spark, root))
 
 
+@keeps("area_issues", "reason")
 def validate_area_tree(spark: SparkSession, root: str) -> DataFrame:
     """Area-tree nodes that cannot give a complete path or lack a street point."""
     return geo.area_tree_issues(read_table(spark, root, "area_nodes"))
@@ -222,16 +244,19 @@ def nearest_street_for_unknown_points(spark: SparkSession, root: str) -> DataFra
 
 # ---------------------------------------------------------------- traffic
 
+@keeps("sessions", "dt")
 def session_aggregation_daily(spark: SparkSession, root: str) -> DataFrame:
     """Entry page and duration of each page-view session group."""
     return _sessions(spark, root)
 
 
+@keeps("visit_count", "dt")
 def visit_count_by_province(spark: SparkSession, root: str) -> DataFrame:
     """Daily sessions, devices and sessions per device by province."""
     return traffic.visit_stats(_sessions(spark, root), by=("province",))
 
 
+@keeps("traffic_cube", "dt")
 def session_traffic_cube(spark: SparkSession, root: str) -> DataFrame:
     """Daily session measures over the six fixed groupings."""
     return traffic.traffic_cube(_sessions(spark, root))
@@ -265,11 +290,13 @@ def page_flow_daily(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- activity
 
+@keeps("active_day", "dt")
 def daily_active_devices(spark: SparkSession, root: str) -> DataFrame:
     """Devices with at least one clean event, per day."""
     return _active(spark, root)
 
 
+@keeps("active_range", "dt")
 def active_range_daily_update(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Snapshot of ``day`` (default: the day after the stored snapshot) from the previous one."""
     snap = _snapshot(spark, root)
@@ -280,21 +307,25 @@ def active_range_daily_update(spark: SparkSession, root: str, day=None) -> DataF
     return act.active_range_step(prev, _active(spark, root), d)
 
 
+@keeps("active_range", "dt")
 def active_range_backfill(spark: SparkSession, root: str, day=WINDOW_END) -> DataFrame:
     """Snapshot of ``day`` from the stored snapshot and all activity, in one pass."""
     return _ranges_as_of(spark, root, day)
 
 
+@keeps("max_streak", "dt")
 def max_active_streak_report(spark: SparkSession, root: str, day=WINDOW_END) -> DataFrame:
     """Longest recent run per device as of ``day``."""
     return act.max_streak(_ranges_as_of(spark, root, day), F.lit(parse_day(day)))
 
 
+@keeps("streak_bands", "dt")
 def active_streak_band_report(spark: SparkSession, root: str, day=WINDOW_END) -> DataFrame:
     """Devices with a recent run in each length band as of ``day``."""
     return act.streak_buckets(_ranges_as_of(spark, root, day), F.lit(parse_day(day)))
 
 
+@keeps("silent_devices", "dt")
 def silent_device_report(spark: SparkSession, root: str, day=WINDOW_END) -> DataFrame:
     """Devices silent for more than 3 and 5 of the last 30 days."""
     return act.silent_devices(_ranges_as_of(spark, root, day), F.lit(parse_day(day)))
@@ -342,16 +373,19 @@ def device_growth_accounting(spark: SparkSession, root: str, start=WINDOW_START,
 
 # ---------------------------------------------------------------- acquisition and retention
 
+@appends("new_device", "deviceid")
 def new_device_registration(spark: SparkSession, root: str) -> DataFrame:
     """Devices first seen in the window and absent from the stored registry."""
     return _new_devices(spark, root)
 
 
+@keeps("new_devices", "create_date")
 def new_device_daily_count(spark: SparkSession, root: str) -> DataFrame:
     """Registered devices per registration day."""
     return retention.new_device_counts(_registry(spark, root))
 
 
+@keeps("retention", under={"dt": "date_add(create_date, retention_day)"})
 def device_retention_detail(spark: SparkSession, root: str) -> DataFrame:
     """Registry entries active exactly 1, 2 or 3 days after registering."""
     return retention.retained_devices(_registry(spark, root), _window_active(spark, root))
@@ -389,6 +423,7 @@ def load_funnel_definitions(spark: SparkSession, root: str) -> DataFrame:
     return _funnel_defs(spark, root)
 
 
+@keeps("funnel_progress", "funnel_starttime", "funnel_endtime")
 def buy_funnel_progress(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Deepest ordered step per device and funnel over the range."""
     return _progress(spark, root, start, end)
@@ -404,16 +439,19 @@ def funnel_rate_report(spark: SparkSession, root: str, start=WINDOW_START, end=W
     return funnel.funnel_rates(funnel_step_aggregation(spark, root, start, end))
 
 
+@keeps("funnel_days", "dt")
 def funnel_daily_all_definitions(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Per day, funnel and step: devices reaching at least that step that day."""
     return funnel.funnel_daily_counts(_clean(spark, root), _funnel_defs(spark, root), start, end)
 
 
+@keeps("attribution", "model_name")
 def first_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
     """First-touch credit of submit-order conversions over the narrow event trail."""
     return attribution.first_touch_attribution(read_table(spark, root, "event_trail"), ts_col="ts")
 
 
+@keeps("detail_attribution", "model_name")
 def first_touch_attribution_on_detail(spark: SparkSession, root: str) -> DataFrame:
     """First-touch credit of submit-order conversions over clean app events."""
     return attribution.first_touch_attribution(_clean(spark, root), ts_col="timestamp")
@@ -424,6 +462,7 @@ def attribution_touch_summary(spark: SparkSession, root: str) -> DataFrame:
     return attribution.touch_summary(first_touch_attribution(spark, root))
 
 
+@keeps("attribution", "model_name")
 def attribution_last_touch(spark: SparkSession, root: str) -> DataFrame:
     """Last-touch credit of submit-order conversions over the narrow event trail."""
     return attribution.last_touch_attribution(read_table(spark, root, "event_trail"), ts_col="ts")
@@ -434,6 +473,7 @@ def funnel_time_to_convert(spark: SparkSession, root: str, start=WINDOW_START, e
     return funnel.time_to_convert(_clean(spark, root), _funnel_defs(spark, root), start, end)
 
 
+@keeps("rejected_funnels", "reason")
 def quarantine_rejected_funnels(spark: SparkSession, root: str) -> DataFrame:
     """Every funnel-definition row that loading rejects, with the reason."""
     return funnel.rejected_definitions(read_table(spark, root, "funnel_steps"))

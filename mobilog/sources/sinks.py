@@ -3,6 +3,8 @@
 * ``overwrite_days`` replaces exactly the processed days of a table partitioned
   by day, including days that now have no rows, and leaves other days alone.
 * ``append_rows`` appends only keys not yet present, so a rerun adds nothing.
+* ``replace_partitions`` replaces the partitions that a result has rows for, so a run
+  that is repeated replaces its own rows, identical ones among them.
 * ``create_table`` creates a table once and refuses to replace it.
 """
 
@@ -69,8 +71,10 @@ def append_rows(df: DataFrame, path: str, keys: list[str] | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Append rows to a table, skipping rows whose ``keys`` are already stored.
 
-    Returns the rows actually appended.  Without ``keys`` every row whose full
-    value is not yet stored is appended once, so a rerun adds nothing either way.
+    Returns the rows actually appended.  Without ``keys`` whole rows are compared
+    and repeats count: a row is appended as often as it occurs beyond its stored
+    copies.  Runs whose rows may legitimately equal those of other runs store them
+    with ``replace_partitions`` instead.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
@@ -78,7 +82,7 @@ def append_rows(df: DataFrame, path: str, keys: list[str] | None = None,
         if keys:
             new = df.join(existing.select(*keys).distinct(), keys, "left_anti")
         else:
-            new = df.subtract(existing.select(*df.columns))
+            new = df.exceptAll(existing.select(*df.columns))
         # The file listing of ``existing`` is fixed when it is read, so the
         # files this append adds are never part of the anti join.
     else:
@@ -90,6 +94,17 @@ def append_rows(df: DataFrame, path: str, keys: list[str] | None = None,
     return new
 
 
+def replace_partitions(df: DataFrame, path: str, by: list[str]) -> DataFrame:
+    """Replace the partitions of a table that ``df`` has rows for, and return the whole table.
+
+    Rows are dealt to files so that each partition has few of them and a large one
+    is split.  A partition that has lost all its rows stays; ``overwrite_days``
+    clears days that are named.
+    """
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def create_table(df: DataFrame, path: str) -> None:
     """Create a table from a result, failing if it already exists."""
     df.write.mode("errorifexists").parquet(path)

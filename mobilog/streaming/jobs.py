@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from mobilog.operators.attribution import first_touch_attribution
 from mobilog.operators.events import is_clean, rejection_reason, split_sessions
-from mobilog.operators.funnel import DEFINITION_BROADCAST_ROWS, funnel_definitions, funnel_progress
-from mobilog.operators.joins import sized_broadcast
+from mobilog.operators.funnel import funnel_definitions, funnel_progress
+from mobilog.operators.joins import measured
 from mobilog.operators.geo import build_geo_dimension, enrich_geo
 from mobilog.operators.traffic import session_summary
 from mobilog.schemas import RAW_COLUMNS, RAW_EVENT
@@ -190,7 +190,7 @@ def streaming_funnel_progress(spark: SparkSession, root: str, run: str | None =
     def prepare(batch):
         return (batch.where(is_clean() & F.col("dt").between(F.lit(s), F.lit(e)))
                 .select("deviceid", "eventid", "timestamp", "dt")
-                .join(sized_broadcast(step_ids, DEFINITION_BROADCAST_ROWS), "eventid", "left_semi")
+                .join(measured(step_ids)[0], "eventid", "left_semi")
                 .withColumn("_bucket", device_bucket()))
 
     def recompute(staged):
