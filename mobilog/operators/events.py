@@ -24,13 +24,16 @@ def rejection_reason() -> Column:
             .when(ts.isNull() | (~on_day(ts, "dt")), F.lit("bad_timestamp")))
 
 
-def is_clean() -> Column:
-    """True for a raw row that passes every cleaning check."""
+def usable() -> Column:
+    """True for a raw row that passes every cleaning check, whatever day it is filed under."""
     props = F.col("properties")
-    ts = F.col("timestamp")
     return (~blank("deviceid") & ~blank("eventid") & ~blank("sessionid")
-            & props.isNotNull() & (F.size(props) > 0)
-            & ts.isNotNull() & (on_day(ts, "dt")))
+            & props.isNotNull() & (F.size(props) > 0) & F.col("timestamp").isNotNull())
+
+
+def is_clean() -> Column:
+    """True for a raw row that passes every cleaning check."""
+    return usable() & on_day(F.col("timestamp"), "dt")
 
 
 def clean_events(raw: DataFrame) -> DataFrame:

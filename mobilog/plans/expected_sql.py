@@ -513,6 +513,19 @@ far AS (
 SELECT latitude, longitude, province, city, region AS district, street, km AS distance_km
 FROM far QUALIFY row_number() OVER (PARTITION BY latitude, longitude ORDER BY round(km, 9), province NULLS LAST, city NULLS LAST, region NULLS LAST, street NULLS LAST) = 1"""
 
+_OWN_DAY = f"""
+WITH clean AS (
+  SELECT * REPLACE (CAST(epoch_ms("timestamp") AS DATE) AS dt), CAST(epoch_ms("timestamp") AS DATE) <> dt AS moved
+  FROM app_event_log
+  WHERE {CLEAN_CONDITION.rsplit(" AND ", 1)[0]}
+    AND "timestamp" BETWEEN epoch_ms(TIMESTAMP '2026-03-01') AND epoch_ms(TIMESTAMP '2026-05-01') - 1)"""
+
+RESTATE_DAYS_WITH_LATE_EVENTS = _OWN_DAY + ", " + _split_cte() + """
+, firsts AS (SELECT min(dt) AS dt FROM clean WHERE deviceid NOT IN (SELECT deviceid FROM device_registry) GROUP BY deviceid)
+SELECT dt, count(*) AS events, count_if(moved) AS moved_events, count(DISTINCT deviceid) AS active_devices,
+       count(DISTINCT newsessionid) AS sessions, (SELECT count(*) FROM firsts f WHERE f.dt = s.dt) AS new_devices
+FROM split s GROUP BY dt"""
+
 EXPECTED_SQL = {
     "wash_event_log": WASH_EVENT_LOG,
     "split_event_sessions": SPLIT_EVENT_SESSIONS,
@@ -556,6 +569,7 @@ EXPECTED_SQL = {
     "first_touch_attribution_on_detail": FIRST_TOUCH_ATTRIBUTION_ON_DETAIL,
     "attribution_touch_summary": ATTRIBUTION_TOUCH_SUMMARY,
     "attribution_last_touch": ATTRIBUTION_LAST_TOUCH,
+    "restate_days_with_late_events": RESTATE_DAYS_WITH_LATE_EVENTS,
     "funnel_time_to_convert": FUNNEL_TIME_TO_CONVERT,
     "quarantine_rejected_funnels": QUARANTINE_REJECTED_FUNNELS,
     "page_flow_daily": PAGE_FLOW_DAILY,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mobilog.functions.columns import geohash5, valid_point
 from mobilog.operators import activity as act
 from mobilog.operators import approx, attribution, events, funnel, geo, nearest, paths, quality, retention, traffic
-from mobilog.plans import warehouse
+from mobilog.plans import reports, restate, warehouse
 from mobilog.plans.activity import rolling_snapshots
 from mobilog.plans.tables import appends, creates, keeps
 from mobilog.schemas import GEO_DIMENSION
@@ -549,6 +549,27 @@ def resume_backfill_after_stop(spark: SparkSession, root: str, start=WINDOW_STAR
     return warehouse.backfill(spark, root, tables, start, end, days_per_job)
 
 
+def restate_days_with_late_events(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END, tables: str | None = None) -> DataFrame:
+    """File late and early events under their own day, rewrite the days that gain any, and return the days' figures."""
+    tables = tables or scratch_path(spark, "tables")
+    restate.restate_days(spark, root, tables, start, end)
+    return restate.restated_figures(spark, root, tables, start, end)
+
+
+def daily_report_run(spark: SparkSession, root: str, day=WINDOW_END, tables: str | None = None) -> DataFrame:
+    """Store the nine reports of one day; rows that each report holds for it."""
+    return reports.daily_reports(spark, root, tables or scratch_path(spark, "reports"), day)
+
+
+def monthly_conversion_run(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Store the funnel and attribution results of March and of April, the latter twice; rows stored for each."""
+    tables = tables or scratch_path(spark, "conversions")
+    march = reports.conversion_results(spark, root, tables, "2026-03-01", "2026-03-31")
+    for _ in range(2):
+        april = reports.conversion_results(spark, root, tables, "2026-04-01", "2026-04-30")
+    return march.unionByName(april)
+
+
 # ---------------------------------------------------------------- models
 
 def churn_risk_scoring(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
