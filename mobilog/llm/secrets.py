@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from mobilog.llm.common import written
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -18,7 +20,8 @@ class Kind:
 
     ``needs`` are texts of which a document holds at least one if it has a match.
     The value is the pattern's first group, or the whole match without a group.
-    A weak kind counts only near a part that has one of the ``partners`` roles.
+    Parts with one of the ``partners`` roles complete it to a credential; a weak
+    kind counts only near one.
     """
 
     name: str
@@ -28,17 +31,18 @@ class Kind:
     group: bool = False
     least: int = 0
     partners: tuple[str, ...] = ()
+    weak: bool = False
 
 
 KINDS = (
     Kind("assign", "secret", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-         ("=", ":"), group=True, least=8),
-    Kind("access", "identifier", r"AKIA[A-Z0-9]+", ("AKIA",), least=16),
-    Kind("hex", "secret", r"[0-9a-f]+", least=32),
-    Kind("key", "secret", r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", partners=("identifier", "endpoint")),
+         ("=", ":"), group=True, least=8, partners=("identifier", "endpoint")),
+    Kind("access", "identifier", r"AKIA[A-Z0-9]+", ("AKIA",), least=16, partners=("secret",)),
+    Kind("hex", "secret", r"[0-9a-f]+", least=32, partners=("identifier", "endpoint")),
+    Kind("key", "secret", r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", partners=("identifier", "endpoint"), weak=True),
     Kind("user", "identifier", r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]+)""",
-         ("=", ":"), group=True, least=3, partners=("secret",)),
-    Kind("endpoint", "endpoint", r"[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s\"'<>]+", ("://",), partners=("secret",)),
+         ("=", ":"), group=True, least=3, partners=("secret",), weak=True),
+    Kind("endpoint", "endpoint", r"[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s\"'<>]+", ("://",), partners=("secret",), weak=True),
 )
 BASE_KINDS = ("assign", "access", "hex")
 MASK = "[SECRET]"
@@ -68,26 +72,35 @@ def _part(kind: Kind, order: int) -> Column:
                       F.array().cast("array<struct<kind:int,i:int,gap:int,size:int,value_size:int,kept:boolean>>"))
 
 
-def _near(role: str, scope: int) -> Column:
-    """Whether a part of the role starts or ends within ``scope`` code points of this one."""
-    document = W.partitionBy("doc_id", "text_hash")
-    before = document.orderBy("start", "kind").rowsBetween(W.unboundedPreceding, -1)
-    after = document.orderBy(F.desc("start"), F.desc("kind")).rowsBetween(W.unboundedPreceding, -1)
-    is_role = F.col("role") == role
-    return F.coalesce(F.col("start") - F.max(F.when(is_role, F.col("end"))).over(before) <= scope, F.lit(False)) | F.coalesce(
-        F.min(F.when(is_role, F.col("start"))).over(after) - F.col("end") <= scope, F.lit(False))
+def linked(parts: DataFrame, scope: int) -> DataFrame:
+    """The parts once more for each part nearby that completes them, which ``near`` names with its distance.
+
+    An interval join: parts meet in pieces of the text as wide as ``scope``.  Parts
+    of one kind do not overlap, so each has few others within its reach.
+    """
+    def piece(place: Column) -> Column:
+        return F.floor(place / scope)
+
+    wants = F.get(F.array(*(F.array(*map(F.lit, k.partners)) for k in KINDS)), F.col("kind"))
+    asking = parts.where("kept").select("*", F.explode(F.sequence(piece(F.col("start") - scope), piece(F.col("end") + scope))).alias("piece"))
+    others = parts.where("kept").select(*(F.col(c).alias(f"o_{c}") for c in ("doc_id", "text_hash", "start", "end", "role")),
+                                        F.explode(F.sequence(piece(F.col("start")), piece(F.col("end")))).alias("o_piece"))
+    gap = F.greatest(F.col("o_start") - F.col("end"), F.col("start") - F.col("o_end"), F.lit(0))
+    same_text = F.col("doc_id").eqNullSafe(F.col("o_doc_id")) & (F.col("text_hash") == F.col("o_text_hash")) & (F.col("piece") == F.col("o_piece"))
+    found = asking.join(others, same_text & (gap <= scope) & F.array_contains(wants, F.col("o_role")))
+    return found.select(*parts.columns, F.struct(gap.cast("long").alias("gap"), F.col("o_start").alias("start")).alias("near"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scope: int = 200) -> DataFrame:
-    """(doc_id, text_hash, spans) of every document; spans are structs (start, kind, end, value_start).
+    """(doc_id, text_hash, spans) of every document; spans are structs (start, kind, end, value_start, partner).
 
     Positions are code points and ends are exclusive.  Assigned secrets, access
     identifiers and long hex strings always count.  Bare keys, user names and
     endpoints are weak on their own: each counts only if a part that completes it
     to a credential lies within ``scope`` code points, and a bare key only where
-    it is not part of a span found otherwise.  The nearest such part on either
-    side decides, so no pairs of parts are made.  Spans come by start, then in
-    the order of KINDS; ``kind`` is the position there.
+    it is not part of a span found otherwise.  ``partner`` is the start of the nearest
+    part that completes the span, null if none is within reach.  Spans come by
+    start, then in the order of KINDS; ``kind`` is the position there.
 
     A null text is empty and has no spans.  Rows that repeat both id and text
     give one row; a null id is an id like others; no rows give an empty result.
@@ -106,19 +119,20 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     parts = parts.withColumn("start", F.col("end") - F.col("size"))
     # What is too short stays as an empty row, so that every document keeps one.
     parts = parts.withColumn("role", F.when(F.col("kept"), F.get(F.array(*(F.lit(k.role) for k in KINDS)), F.col("kind"))))
-    for role in ("secret", "identifier", "endpoint"):
-        parts = parts.withColumn(f"near_{role}", _near(role, scope))
     strong = F.col("kept") & (F.col("kind") < len(BASE_KINDS))
     document = W.partitionBy("doc_id", "text_hash").orderBy("start", "kind").rowsBetween(W.unboundedPreceding, -1)
     covered = F.coalesce(F.max(F.when(strong, F.col("end"))).over(document) > F.col("start"), F.lit(False))
-    counts = strong
-    for i, kind in enumerate(KINDS):
-        for partner in kind.partners:
-            near = (F.col("kind") == i) & F.col("kept") & F.col(f"near_{partner}")
-            counts = counts | (near & ~F.col("covered") if kind.name == "key" else near)
-    span = F.struct("start", "kind", "end", (F.col("end") - F.col("value_size")).alias("value_start"))
-    return parts.withColumn("covered", covered).groupBy("doc_id", "text_hash").agg(
-        F.sort_array(F.collect_list(F.when(counts, span))).alias("spans"))
+    parts = written(parts.select("doc_id", "text_hash", "kind", "start", "end", "value_size", "role", F.coalesce("kept", F.lit(False)).alias("kept"),
+                                 covered.alias("covered")), "credential-parts")
+
+    nothing = F.lit(None).cast("struct<gap:long,start:long>").alias("near")
+    every = parts.select("*", nothing).unionByName(linked(parts, scope)).repartition("doc_id", "text_hash")
+    nearest = every.groupBy(*parts.columns).agg(F.min("near")["start"].alias("partner"))
+    weak = [i for i, k in enumerate(KINDS) if k.weak]
+    bare = [i for i, k in enumerate(KINDS) if k.name == "key"]
+    counts = F.col("kept") & (~F.col("kind").isin(weak) | F.col("partner").isNotNull()) & ~(F.col("kind").isin(bare) & F.col("covered"))
+    span = F.struct("start", "kind", "end", (F.col("end") - F.col("value_size")).alias("value_start"), "partner")
+    return nearest.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.when(counts, span))).alias("spans"))
 
 
 def count_spans(kind: int) -> Column:
