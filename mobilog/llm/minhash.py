@@ -222,6 +222,7 @@ def links_in_blocks(rows: DataFrame, compare: Callable[[list[np.ndarray], list[n
         pairs = left.join(right, "block").where(where)
         return written(pairs.select("l_ids", "l_sizes", "l_vectors", "ids", "sizes", "vectors").mapInArrow(run, "a long, b long"), "near-links")
 
+    rows = written(rows, "rows-in-blocks")
     tiles = written(packed(rows.withColumn("part", F.lit(0).cast("long"))), "tiles")
     blocks = written(tiles.groupBy("block").agg(F.count("*").alias("tiles"), F.min("tile").alias("first")), "blocks")
     links = meet(tiles.join(blocks, "block").where("tile = first").drop("tiles", "first"), tiles, "true")
@@ -293,7 +294,8 @@ def shared_shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                                   pa.array([made[i].view(np.int64) for i in own], pa.list_(pa.int64()))], ["block", "id", "vector"])
 
     whole = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    whole = whole.join(families, "doc_id").select("block", "id", "print", "text").mapInArrow(sets, "block long, id long, vector array<long>")
+    # Texts go to their families and not the other way round, so the cost grows evenly with the table.
+    whole = whole.join(families.hint("merge"), "doc_id").select("block", "id", "print", "text").mapInArrow(sets, "block long, id long, vector array<long>")
     linked = written(groups(links_in_blocks(whole, confirmed(percent))).join(firsts.select("id", "doc_id", "print"), "id"), "linked-sets")
     lowest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = linked.join(lowest, "component").select("print", "component_id")
