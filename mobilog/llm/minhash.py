@@ -201,8 +201,8 @@ def _unpack(ids: bytes, sizes: bytes, vectors: bytes) -> tuple[np.ndarray, list[
     return np.frombuffer(ids, np.int64), np.split(np.frombuffer(vectors, np.uint64), ends[:-1])
 
 
-def links_in_blocks(rows: DataFrame, compare: Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray]) -> DataFrame:
-    """Links (a, b) that tie together all rows of a block which ``compare`` finds near; rows are (block, id, vector).
+def groups_in_blocks(rows: DataFrame, compare: Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray]) -> DataFrame:
+    """(id, component) of all rows that ``compare`` finds near another of their block; rows are (block, id, vector).
 
     Each tile first meets one tile of its block.  That ties most of a large group
     of near copies together.  Only blocks with several tiles go on: there all tiles
@@ -220,19 +220,22 @@ def links_in_blocks(rows: DataFrame, compare: Callable[[list[np.ndarray], list[n
     def meet(left: DataFrame, right: DataFrame, where: str) -> DataFrame:
         left = left.select("block", *(F.col(c).alias(f"l_{c}") for c in left.columns if c != "block"))
         pairs = left.join(right, "block").where(where)
-        return written(pairs.select("l_ids", "l_sizes", "l_vectors", "ids", "sizes", "vectors").mapInArrow(run, "a long, b long"), "near-links")
+        return pairs.select("l_ids", "l_sizes", "l_vectors", "ids", "sizes", "vectors").mapInArrow(run, "a long, b long")
 
     rows = written(rows, "rows-in-blocks")
     tiles = written(packed(rows.withColumn("part", F.lit(0).cast("long"))), "tiles")
     blocks = written(tiles.groupBy("block").agg(F.count("*").alias("tiles"), F.min("tile").alias("first")), "blocks")
-    links = meet(tiles.join(blocks, "block").where("tile = first").drop("tiles", "first"), tiles, "true")
+    found = groups(meet(tiles.join(blocks, "block").where("tile = first").drop("tiles", "first"), tiles, "true"))
     large = blocks.where("tiles > 1").select("block")
     if large.isEmpty():
-        return links
-    rest = rows.join(large, "block").join(connected_components(links), "id", "left").withColumn("part", F.coalesce("component", "id"))
-    mixed = rest.groupBy("block").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("block")
+        return found
+    rest = rows.join(large, "block").join(found, "id", "left").withColumn("part", F.coalesce("component", "id"))
+    mixed = written(rest.groupBy("block").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("block"), "mixed-blocks")
+    if mixed.isEmpty():
+        return found
     tiles = written(packed(rest.join(mixed, "block").select("block", "id", "part", "vector")), "tiles")
-    return links.unionByName(meet(tiles, tiles, "l_tile <= tile AND NOT (l_low = l_high AND low = high AND l_low = low)"))
+    others = meet(tiles, tiles, "l_tile <= tile AND NOT (l_low = l_high AND low = high AND l_low = low)")
+    return groups(others.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
 def groups(links: DataFrame) -> DataFrame:
@@ -278,8 +281,8 @@ def shared_shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     firsts = written(firsts.withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
 
-    near = links_in_blocks(candidates(firsts), probable(fewest_matches(percent / 100, miss)))
-    families = groups(near).join(firsts, "id").select("id", F.col("component").alias("block"), "doc_id", "print")
+    near = groups_in_blocks(candidates(firsts), probable(fewest_matches(percent / 100, miss)))
+    families = near.join(firsts, "id").select("id", F.col("component").alias("block"), "doc_id", "print")
     families = written(families, "families")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,7 +299,7 @@ def shared_shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     whole = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     # Texts go to their families and not the other way round, so the cost grows evenly with the table.
     whole = whole.join(families.hint("merge"), "doc_id").select("block", "id", "print", "text").mapInArrow(sets, "block long, id long, vector array<long>")
-    linked = written(groups(links_in_blocks(whole, confirmed(percent))).join(firsts.select("id", "doc_id", "print"), "id"), "linked-sets")
+    linked = written(groups_in_blocks(whole, confirmed(percent)).join(firsts.select("id", "doc_id", "print"), "id"), "linked-sets")
     lowest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     linked = linked.join(lowest, "component").select("print", "component_id")
     classes = firsts.select("print", "doc_id").join(linked, "print", "left").select("print", F.coalesce("component_id", "doc_id").alias("component_id"))
