@@ -11,7 +11,7 @@ from mobilog.session import stored
 BROADCAST_BYTES = 16 << 20
 
 
-def measured(small: DataFrame, max_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+def measured(small: DataFrame) -> tuple[DataFrame, bool]:
     """The small side of a join as a stored table, and whether it is small enough to be sent to every task.
 
     The side is computed once, and its files say how large it is.  If it is small,
@@ -20,4 +20,4 @@ def measured(small: DataFrame, max_bytes: int = BROADCAST_BYTES) -> tuple[DataFr
     """
     small = stored(small, "small-side")
     size = small._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return (F.broadcast(small), True) if size <= max_bytes else (small, False)
+    return (F.broadcast(small), True) if size <= BROADCAST_BYTES else (small, False)

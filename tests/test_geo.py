@@ -60,7 +60,7 @@ def test_dimension_and_enrichment(spark):
 
 
 def test_large_reply_tables_take_the_shuffle_path(spark, monkeypatch):
-    from mobilog.operators import geo as geo_module
+    from mobilog.operators import joins
     from mobilog.plans import jobs
     from tests.conftest import data_dir
 
@@ -69,7 +69,6 @@ def test_large_reply_tables_take_the_shuffle_path(spark, monkeypatch):
     root = data_dir("odd")
     fast = spark_rows(jobs.geo_miss_daily_report(spark, root))
     detail_fast = spark_rows(jobs.enrich_event_detail(spark, root))
-    monkeypatch.setattr(geo_module, "REPLY_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(geo_module, "DIMENSION_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert spark_rows(jobs.geo_miss_daily_report(spark, root)) == fast
     assert spark_rows(jobs.enrich_event_detail(spark, root)) == detail_fast
