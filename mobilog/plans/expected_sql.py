@@ -165,6 +165,14 @@ FROM split GROUP BY dt, deviceid"""
 
 # ---------------------------------------------------------------- geography
 
+_STATE = "appversion, osname, osversion, carrier"
+DEVICE_ATTRIBUTE_HISTORY = _with(_CLEAN_CTE) + f"""
+, last_event AS (SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY deviceid, dt ORDER BY timestamp DESC,
+    appversion DESC NULLS LAST, osname DESC NULLS LAST, osversion DESC NULLS LAST, carrier DESC NULLS LAST) = 1)
+, changed AS (SELECT * FROM last_event QUALIFY row({_STATE}) IS DISTINCT FROM lag(row({_STATE})) OVER (PARTITION BY deviceid ORDER BY dt))
+SELECT deviceid, {_STATE}, dt AS valid_from, coalesce(CAST(lead(dt) OVER (PARTITION BY deviceid ORDER BY dt) - INTERVAL 1 DAY AS DATE),
+    DATE '9999-12-31') AS valid_to FROM changed"""
+
 BUILD_AREA_GEO_DIMENSION = _with(_DIM_CTE) + "SELECT * FROM dim"
 
 ASSIGN_GEOHASH_CELLS = f"""
@@ -614,6 +622,7 @@ DAILY_WAREHOUSE_RUN = f"SELECT table_name, row_count FROM ({_warehouse_counts('2
 
 BACKFILL_DATE_RANGE = _warehouse_counts("2026-03-01", "2026-04-30")
 
+EXPECTED_SQL["device_attribute_history"] = DEVICE_ATTRIBUTE_HISTORY
 EXPECTED_SQL["daily_warehouse_run"] = DAILY_WAREHOUSE_RUN
 EXPECTED_SQL["backfill_date_range"] = BACKFILL_DATE_RANGE
 STREAMING_EXPECTED_SQL["resume_backfill_after_stop"] = BACKFILL_DATE_RANGE

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from mobilog.functions.columns import geohash5, valid_point
 from mobilog.operators import activity as act
-from mobilog.operators import approx, attribution, events, funnel, geo, nearest, paths, quality, retention, traffic
+from mobilog.operators import approx, attribution, events, funnel, geo, history, identity, nearest, paths, quality, retention, traffic
 from mobilog.plans import reports, restate, warehouse
 from mobilog.plans.activity import rolling_snapshots
 from mobilog.plans.tables import appends, creates, keeps
 from mobilog.schemas import GEO_DIMENSION
-from mobilog.session import scratch_path
+from mobilog.session import scratch_path, stored
 from mobilog.sources.sinks import append_rows, create_table, path_exists, replace_partitions
 from mobilog.sources.tables import parse_day, read_table, scan_partitions
 
@@ -570,8 +570,34 @@ def monthly_conversion_run(spark: SparkSession, root: str, tables: str | None =
     return march.unionByName(april)
 
 
+# ---------------------------------------------------------------- devices and people
+
+def resolve_user_identities(spark: SparkSession, root: str) -> DataFrame:
+    """The user of every device, found through shared accounts."""
+    return identity.users_of_devices(_clean(spark, root))
+
+
+def device_attribute_history(spark: SparkSession, root: str, days_per_step: int = 31, tables: str | None = None) -> DataFrame:
+    """Which app version, system and carrier each device had from when to when, advanced over all days of the log."""
+    path = f"{tables or scratch_path(spark, 'tables')}/device_history"
+    states = stored(history.daily_states(_clean(spark, root)), "device-states")
+    days = sorted(row[0] for row in states.select("dt").distinct().collect())
+    for i in range(0, len(days), days_per_step):
+        history.advance_history(states, path, days[i:i + days_per_step])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], history.HISTORY)
+    return spark.read.schema(history.HISTORY).parquet(path)
+
+
 # ---------------------------------------------------------------- models
 
+def device_behaviour_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Five segments of devices with similar activity."""
+    from mobilog.operators import segments
+
+    return segments.behaviour_segments(_split(spark, root))
+
+
 def churn_risk_scoring(spark: SparkSession, root: str, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Risk that each recently active device falls silent over the next two weeks."""
     from mobilog.operators import prediction
