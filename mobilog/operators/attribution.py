@@ -18,7 +18,7 @@ rows is never scanned by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobilog.functions.columns import floor_div
@@ -68,6 +68,18 @@ def first_touch_attribution(events: DataFrame, target: str = TARGET_EVENT, touch
                            F.col("_credited._touch").alias("attributed_event"), F.lit(1).alias("weight"))
 
 
+def journey_marks(events: Column) -> Column:
+    """Of a device's events in a stretch of time, those that first-touch credit depends on.
+
+    ``events`` is an array of (ts, is_target, eventid).  Of touches without a target
+    between them only the first can be credited, and of targets without a touch
+    between them only the first closes a journey.  What is left gives the same
+    credit together with that of other stretches.
+    """
+    ordered = F.sort_array(events)
+    return F.filter(ordered, lambda e, i: (i == 0) | (F.get(ordered, i - 1)["is_target"] != e["is_target"]))
+
+
 def last_touch_attribution(events: DataFrame, ts_col: str = "timestamp") -> DataFrame:
     """As ``first_touch_attribution``, with the credit for each journey's last touch."""
     return first_touch_attribution(events, model_name=LAST_MODEL_NAME, ts_col=ts_col, last=True)

@@ -76,11 +76,20 @@ def split_sessions(events: DataFrame, gap_ms: int = 15_000, session_col: str = "
     has at most 86,400,000 / gap_ms of them a day, and only they are ordered.
     """
     keys = ["dt", session_col, "_bucket"]
-    rows = events.withColumn("_bucket", floor_div(F.col(ts_col), max(1, gap_ms)))
-    across = Window.partitionBy("dt", session_col).orderBy("_bucket")
+    rows = events.withColumn("_bucket", gap_bucket(ts_col, gap_ms))
     buckets = rows.groupBy(*keys).agg(F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last"))
-    opens = F.coalesce((F.col("_first") - F.lag("_last").over(across)) > gap_ms, F.lit(False)).cast("long")
-    parts = buckets.withColumn("_opens", opens).select(*keys, F.sum("_opens").over(across).alias("_part"))
-    return (rows.join(parts, keys)
+    return (rows.join(number_parts(buckets, session_col, gap_ms), keys)
             .withColumn(out_col, F.concat(F.col(session_col), F.lit("-"), F.col("_part").cast("string")))
             .select(*events.columns, out_col))
+
+
+def gap_bucket(ts_col: str, gap_ms: int) -> Column:
+    """The number of a time's bucket; buckets are as wide as the gap."""
+    return floor_div(F.col(ts_col), max(1, gap_ms))
+
+
+def number_parts(buckets: DataFrame, session_col: str = "sessionid", gap_ms: int = 15_000) -> DataFrame:
+    """The part of its session that each bucket belongs to, from the first and last time in every bucket."""
+    across = Window.partitionBy("dt", session_col).orderBy("_bucket")
+    opens = F.coalesce((F.col("_first") - F.lag("_last").over(across)) > gap_ms, F.lit(False)).cast("long")
+    return buckets.withColumn("_opens", opens).select("dt", session_col, "_bucket", F.sum("_opens").over(across).alias("_part"))

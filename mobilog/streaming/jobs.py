@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mobilog.operators.attribution import first_touch_attribution
-from mobilog.operators.events import is_clean, rejection_reason, split_sessions
-from mobilog.operators.funnel import funnel_definitions, funnel_progress
+from mobilog.functions.columns import floor_div
+from mobilog.operators.attribution import TARGET_EVENT, TOUCH_EVENTS, first_touch_attribution, journey_marks
+from mobilog.operators.events import gap_bucket, is_clean, number_parts, rejection_reason, split_sessions
+from mobilog.operators.funnel import FOLD_EVENTS, day_functions, deepest_steps, funnel_definitions, step_arrays
 from mobilog.operators.joins import measured
 from mobilog.operators.geo import build_geo_dimension, enrich_geo
 from mobilog.operators.traffic import session_summary
@@ -26,6 +27,7 @@ from mobilog.sources.sinks import overwrite_partitions, path_exists
 from mobilog.sources.tables import parse_day, read_table
 from mobilog.streaming.sources import table_stream
 from mobilog.streaming.staged import BATCH_COL, device_bucket, run_staged
+from mobilog.streaming.summaries import run_summaries
 
 STAGED_EVENT = T.StructType(RAW_EVENT.fields + [T.StructField(BATCH_COL, T.LongType())])
 
@@ -92,12 +94,22 @@ def streaming_event_type_counts(spark: SparkSession, root: str, run: str | None
     return run_staged(spark, raw, run, "dt", prepare, recompute).select("dt", "eventid", "events", "devices")
 
 
-def streaming_session_split(spark: SparkSession, root: str, run: str | None = None, stream=None) -> DataFrame:
-    """Clean rows with re-cut session ids; days touched by a batch are re-cut whole."""
+def streaming_session_split(spark: SparkSession, root: str, run: str | None = None, stream=None, gap_ms: int = 15_000) -> DataFrame:
+    """Clean rows with re-cut session ids.
+
+    Rows are appended as they come.  The state holds the first and last time of
+    every stretch of a session as long as the gap, and these say where parts begin.
+    """
     run = run or scratch_path(spark, "stream-split")
-    raw = stream if stream is not None else table_stream(spark, root, "app_event_log")
-    out = run_staged(spark, raw, run, "dt", lambda b: b.where(is_clean()).select(*RAW_COLUMNS), split_sessions)
-    return out.select(*RAW_COLUMNS, "newsessionid")
+    clean = _clean_stream(spark, root, stream)
+    rows = (clean.writeStream.format("parquet").partitionBy("dt").option("path", f"{run}/rows")
+            .option("checkpointLocation", f"{run}/checkpoint-rows").trigger(availableNow=True).start())
+    _await(rows)
+    buckets = run_summaries(clean.withColumn("_bucket", gap_bucket("timestamp", gap_ms)), run, ["dt", "sessionid", "_bucket"],
+                            {"_first": F.min("timestamp"), "_last": F.max("timestamp")})
+    held = spark.read.schema(RAW_EVENT).parquet(f"{run}/rows").withColumn("_bucket", gap_bucket("timestamp", gap_ms))
+    named = held.join(number_parts(buckets, gap_ms=gap_ms), ["dt", "sessionid", "_bucket"])
+    return named.select(*RAW_COLUMNS, F.concat_ws("-", "sessionid", F.col("_part").cast("string")).alias("newsessionid"))
 
 
 def streaming_geo_enrichment(spark: SparkSession, root: str, run: str | None = None, stream=None) -> DataFrame:
@@ -181,40 +193,40 @@ def session_summary_of_complete_stream(spark: SparkSession, root: str) -> DataFr
 
 def streaming_funnel_progress(spark: SparkSession, root: str, run: str | None = None, stream=None,
                               start=WINDOW_START, end=WINDOW_END) -> DataFrame:
-    """Deepest ordered funnel step per device, recomputed for the device buckets a batch touched."""
+    """Deepest ordered funnel step per device.
+
+    The state holds the funnel events of each device and minute.  A batch stores the
+    state functions of the minutes it changes, and these are composed over days
+    and the range when they are read.
+    """
     run = run or scratch_path(spark, "stream-funnel")
     defs = funnel_definitions(read_table(spark, root, "funnel_steps"))
-    step_ids = defs.select("eventid").distinct()
     s, e = parse_day(start), parse_day(end)
-
-    def prepare(batch):
-        return (batch.where(is_clean() & F.col("dt").between(F.lit(s), F.lit(e)))
-                .select("deviceid", "eventid", "timestamp", "dt")
-                .join(measured(step_ids)[0], "eventid", "left_semi")
-                .withColumn("_bucket", device_bucket()))
-
-    def recompute(staged):
-        return funnel_progress(staged, defs, s, e).withColumn("_bucket", device_bucket())
-
-    raw = stream if stream is not None else table_stream(spark, root, "app_event_log")
-    out = run_staged(spark, raw, run, "_bucket", prepare, recompute)
-    return out.select("deviceid", "funnel_name", "max_step", "funnel_starttime", "funnel_endtime")
+    steps = defs.select("funnel_name", "eventid").distinct().join(step_arrays(defs), "funnel_name")
+    events = (_clean_stream(spark, root, stream).where(F.col("dt").between(F.lit(s), F.lit(e)))
+              .select("deviceid", "eventid", "timestamp", "dt", floor_div("timestamp", 60_000).alias("_minute"))
+              .join(measured(steps)[0], "eventid"))
+    keys = ["funnel_name", "deviceid", "dt", "_minute", "_steps", "_n"]
+    listed = F.sort_array(F.collect_list(F.struct("timestamp", "eventid", F.lit(1).alias("c"))))
+    minutes = run_summaries(events, run, keys, {"_evs": listed}, {"m": F.expr(FOLD_EVENTS)})
+    return deepest_steps(day_functions(minutes), s, e)
 
 
 def streaming_first_touch_attribution(spark: SparkSession, root: str, run: str | None = None,
                                       stream=None) -> DataFrame:
-    """First-touch attribution of the event trail, recomputed for the device buckets a batch touched."""
-    run = run or scratch_path(spark, "stream-attribution")
-
-    def prepare(batch):
-        return batch.select("deviceid", "eventid", "ts").withColumn("_bucket", device_bucket())
-
-    def recompute(staged):
-        return first_touch_attribution(staged, ts_col="ts").withColumn("_bucket", device_bucket())
+    """First-touch attribution of the event trail.
 
+    The state holds the touches and conversions of each device and ten minutes.  A
+    batch stores what credit depends on in those it changes, and journeys are put
+    together from that when they are read.
+    """
+    run = run or scratch_path(spark, "stream-attribution")
     trail = stream if stream is not None else table_stream(spark, root, "event_trail")
-    out = run_staged(spark, trail, run, "_bucket", prepare, recompute)
-    return out.select("analysis_name", "model_name", "deviceid", "target_event", "attributed_event", "weight")
+    events = (trail.where(F.col("eventid").isin(TARGET_EVENT, *TOUCH_EVENTS))
+              .select("deviceid", "ts", "eventid", floor_div("ts", 600_000).alias("_stretch")))
+    seen = F.collect_set(F.struct("ts", (F.col("eventid") == TARGET_EVENT).alias("is_target"), "eventid"))
+    marks = run_summaries(events, run, ["deviceid", "_stretch"], {"seen": seen}, {"marks": journey_marks(F.col("seen"))})
+    return first_touch_attribution(marks.select("deviceid", F.inline("marks")), ts_col="ts")
 
 
 def streaming_new_device_detection(spark: SparkSession, root: str, run: str | None = None, stream=None) -> DataFrame:
