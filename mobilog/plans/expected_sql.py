@@ -534,6 +534,17 @@ SELECT dt, count(*) AS events, count_if(moved) AS moved_events, count(DISTINCT d
        count(DISTINCT newsessionid) AS sessions, (SELECT count(*) FROM firsts f WHERE f.dt = s.dt) AS new_devices
 FROM split s GROUP BY dt"""
 
+RELATED_PAGES = f"""
+WITH {_CLEAN_CTE},
+views AS (SELECT DISTINCT deviceid, properties['url'] AS url FROM clean WHERE eventid = 'pageView' AND properties['url'] <> ''),
+viewers AS (SELECT url, count(*) AS n FROM views GROUP BY url),
+shared AS (SELECT a.url, b.url AS related_url, count(*) AS both_devices FROM views a JOIN views b USING (deviceid)
+           WHERE a.url <> b.url GROUP BY ALL HAVING count(*) >= 3),
+pairs AS (SELECT s.*, both_devices / CAST(v.n + w.n - both_devices AS DOUBLE) AS similarity
+          FROM shared s JOIN viewers v ON v.url = s.url JOIN viewers w ON w.url = s.related_url)
+SELECT url, row_number() OVER (PARTITION BY url ORDER BY similarity DESC, related_url) AS rank, related_url, both_devices, similarity
+FROM pairs QUALIFY rank <= 10"""
+
 EXPECTED_SQL = {
     "wash_event_log": WASH_EVENT_LOG,
     "split_event_sessions": SPLIT_EVENT_SESSIONS,
@@ -581,6 +592,7 @@ EXPECTED_SQL = {
     "funnel_time_to_convert": FUNNEL_TIME_TO_CONVERT,
     "quarantine_rejected_funnels": QUARANTINE_REJECTED_FUNNELS,
     "page_flow_daily": PAGE_FLOW_DAILY,
+    "related_pages": RELATED_PAGES,
     "session_split_skew_audit": SESSION_SPLIT_SKEW_AUDIT,
     "device_growth_accounting": DEVICE_GROWTH_ACCOUNTING,
     "nearest_street_for_unknown_points": NEAREST_STREET_FOR_UNKNOWN_POINTS,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mobilog.functions.columns import geohash5, valid_point
 from mobilog.operators import activity as act
-from mobilog.operators import approx, attribution, events, funnel, geo, history, identity, nearest, paths, quality, retention, traffic
+from mobilog.operators import approx, attribution, events, funnel, geo, history, identity, nearest, paths, quality, related, retention, traffic
 from mobilog.plans import reports, restate, warehouse
 from mobilog.plans.activity import rolling_snapshots
 from mobilog.plans.tables import appends, creates, keeps
@@ -288,6 +288,11 @@ def page_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     return traffic.page_flow(_split(spark, root))
 
 
+def related_pages(spark: SparkSession, root: str) -> DataFrame:
+    """For every page, the ten pages whose audience overlaps its own most."""
+    return related.related_pages(_clean(spark, root))
+
+
 # ---------------------------------------------------------------- activity
 
 @keeps("active_day", "dt")
