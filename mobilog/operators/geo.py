@@ -160,7 +160,9 @@ def resolve_geo_misses(events: DataFrame, dim: DataFrame, replies: DataFrame,
            .distinct())
     pts = assign_geo_cells(pts, out="_cell")
     cells = dim.where(F.col("geohash5").isNotNull()).select(F.col("geohash5").alias("_cell")).distinct()
-    miss = pts.join(measured(cells)[0], "_cell", "left_anti")
+    # Spark moves an anti join below the step that computes the cells and then
+    # computes shared parts of them over and over; an outer join stays above it.
+    miss = pts.join(measured(cells.withColumn("_held", F.lit(True)))[0], "_cell", "left").where(F.col("_held").isNull())
     answers = reply_names(replies)
     out = miss.join(answers, (miss["latitude"] == answers["_r_lat"]) & (miss["longitude"] == answers["_r_lon"]), "left")
     hit = F.col("r_province").isNotNull()
@@ -173,7 +175,12 @@ def resolve_geo_misses(events: DataFrame, dim: DataFrame, replies: DataFrame,
 
 
 def grow_geo_dimension(dim: DataFrame, misses: DataFrame) -> DataFrame:
-    """The dimension plus one row per successfully resolved miss point.
+    """The dimension plus one row per successfully resolved miss point (see ``new_dimension_rows``)."""
+    return dim.select(*GEO_DIMENSION_COLUMNS).unionByName(new_dimension_rows(dim, misses))
+
+
+def new_dimension_rows(dim: DataFrame, misses: DataFrame) -> DataFrame:
+    """One row per successfully resolved miss point that the dimension does not hold yet.
 
     Added rows carry a null street and the rounded point; failed lookups are
     never stored.  An added row equal in all seven columns to a stored row, or
@@ -183,16 +190,8 @@ def grow_geo_dimension(dim: DataFrame, misses: DataFrame) -> DataFrame:
              .select(F.col("province"), F.col("city"), F.col("district").alias("region"),
                      F.lit(None).cast("string").alias("street"),
                      F.col("longitude"), F.col("latitude"))
-             .withColumn("geohash5", geohash5("latitude", "longitude"))
-             .distinct())
-    existing = dim.select(*GEO_DIMENSION_COLUMNS)
-    return existing.unionByName(added.subtract(existing))
-
-
-def new_dimension_rows(dim: DataFrame, misses: DataFrame) -> DataFrame:
-    """Only the rows ``grow_geo_dimension`` would add."""
-    grown = grow_geo_dimension(dim, misses)
-    return grown.subtract(dim.select(*GEO_DIMENSION_COLUMNS))
+             .withColumn("geohash5", geohash5("latitude", "longitude")))
+    return added.subtract(dim.select(*GEO_DIMENSION_COLUMNS))
 
 
 def area_tree_issues(areas: DataFrame, root_parent: int = 0, max_depth: int = 4) -> DataFrame:

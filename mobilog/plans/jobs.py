@@ -172,7 +172,7 @@ def _grow(dimension: DataFrame, misses: DataFrame, tables: str) -> DataFrame:
     if not path_exists(spark, path):
         create_table(dimension, path)
     held = spark.read.schema(GEO_DIMENSION).parquet(path)
-    append_rows(geo.new_dimension_rows(held, misses), path)
+    geo.new_dimension_rows(held, misses).write.mode("append").parquet(path)
     return spark.read.schema(GEO_DIMENSION).parquet(path)
 
 

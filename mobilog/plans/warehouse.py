@@ -29,7 +29,7 @@ from mobilog.operators.geo import build_geo_dimension, enrich_geo, new_dimension
 from mobilog.operators.retention import new_devices
 from mobilog.operators.traffic import session_summary
 from mobilog.schemas import DETAIL_EVENT, GEO_DIMENSION, RAW_EVENT, SPLIT_EVENT
-from mobilog.sources.sinks import append_rows, create_table, overwrite_days, path_exists
+from mobilog.sources.sinks import create_table, overwrite_days, path_exists
 from mobilog.sources.tables import day_range, parse_day, read_table
 
 TABLES = ["washed", "split", "detail", "sessions", "active_day", "new_device"]
@@ -143,7 +143,7 @@ def run_days(wh: Warehouse, days, on_stage_written: Hook | None = None) -> None:
     overwrite_days(enrich_geo(wh.read("split", days), areas, replies), wh.path("detail"), days)
     # Store each newly resolved point once; failed lookups are never stored.
     added = new_dimension_rows(dim, resolve_geo_misses(wh.read("washed", days), dim, replies))
-    append_rows(added, wh.path("geo_dimension"))
+    added.write.mode("append").parquet(wh.path("geo_dimension"))
     hook("detail", days)
     overwrite_days(session_summary(wh.read("detail", days)), wh.path("sessions"), days)
     hook("sessions", days)
