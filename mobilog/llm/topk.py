@@ -37,7 +37,8 @@ def bucket_top(own: np.ndarray, queries: np.ndarray, least: np.ndarray, ids: np.
     best reaches.  A query needs the cosine ``least / (its length * bucket's
     length)`` at least.  Over 1, the bucket is passed over.  If high, only vectors
     whose component along the query's largest one allows that cosine are
-    multiplied.  If low, all that are long enough for ``least`` are.
+    multiplied.  If low, all that are long enough for ``least`` are.  Scores below
+    ``least`` are left out.
     """
     lengths = np.sqrt((vectors**2).sum(1))
     sizes = np.sqrt((queries**2).sum(1))
@@ -63,9 +64,12 @@ def bucket_top(own: np.ndarray, queries: np.ndarray, least: np.ndarray, ids: np.
         long_enough = int((lengths >= needed.min() - 1e-6).sum())
         products = queries[by_length] @ vectors[:long_enough].T
         products[own[by_length][:, None] == ids[None, :long_enough]] = -np.inf
-        for q, scores in zip(by_length, products, strict=True):
-            chosen = top(scores, ids[:long_enough], k)
-            yield q, chosen, scores[chosen]
+        reached = products >= least[by_length][:, None]
+        for i in np.flatnonzero(reached.any(1)):
+            fit = np.flatnonzero(reached[i])
+            scores = products[i, fit]
+            chosen = top(scores, ids[fit], k)
+            yield by_length[i], fit[chosen], scores[chosen]
 
 
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",
@@ -81,7 +85,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col:
     Vectors are sorted by length into buckets.  Scores against the ``first_rows``
     longest vectors give each query a score that its k-th best reaches; every bucket is then
     pruned by the cosine this needs there, and what remains is multiplied.
-    Buckets are dealt to ``lanes``; blocks of queries go to every lane.
+    Buckets are dealt to ``lanes``; blocks of queries go to every lane, where each
+    bucket's scores raise what the next ones must reach.
 
     Rows without an id, and vectors that are null or hold null or non-finite
     components take no part, nor do those of another length than most have.
@@ -114,15 +119,24 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col:
     asked = tiles(asked.select(F.lit(0).cast("long").alias("block"), "id", "vector"), "id", 1024)
     asked = asked.mapInArrow(ask, "q_ids binary, q_vectors binary, least binary")
     asked = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    pairs = asked.join(buckets.withColumn("lane", F.pmod(F.xxhash64("tile"), F.lit(lanes)).cast("int")), "lane")
+    # Spark takes the copies of the queries for much smaller than they are, and would collect them for a broadcast.
+    pairs = asked.hint("merge").join(buckets.withColumn("lane", F.pmod(F.xxhash64("tile"), F.lit(lanes)).cast("int")), "lane")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking = None
         for batch in batches:
             for row in batch.to_pylist():
-                own, q = unpack(row["q_ids"], row["q_vectors"], np.float64)
+                if row["q_ids"] != asking:
+                    asking = row["q_ids"]
+                    own, q = unpack(asking, row["q_vectors"], np.float64)
+                    least = np.frombuffer(row["least"]).copy()
+                    highest = np.full((len(own), k), -np.inf)
                 ids, v = unpack(row["ids"], row["vectors"], np.float64)
-                found = [(np.full(len(at), own[i]), ids[at], scores.astype(np.int64))
-                         for i, at, scores in bucket_top(own, q, np.frombuffer(row["least"]), ids, v, k)]
+                found = []
+                for i, at, scores in bucket_top(own, q, least, ids, v, k):
+                    found.append((np.full(len(at), own[i]), ids[at], scores.astype(np.int64)))
+                    highest[i] = np.sort(np.concatenate([highest[i], scores]))[-k:]
+                least = np.maximum(least, highest[:, 0])
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
                                                      ["query_id", "vec_id", "score"])

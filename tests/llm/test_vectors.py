@@ -56,6 +56,13 @@ def test_largest_products_are_exact_with_ties(vectors, bucket_rows):
         assert found[q] == [(int(ids[i]), int(scores[i])) for i in order]
 
 
+def test_copies_of_the_queries_are_never_collected_for_a_broadcast(vectors):
+    found = largest_products(vectors, vectors.where("vec_id % 10 = 0"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 @pytest.mark.parametrize("search", [nearest_neighbours, largest_products])
 def test_few_or_no_vectors(vectors, search):
     few = vectors.where("vec_id < 3")
