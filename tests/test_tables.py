@@ -3,7 +3,7 @@
 import pytest
 
 from mobilog.plans import jobs
-from mobilog.sources.sinks import append_rows, replace_partitions
+from mobilog.sources.sinks import append_rows, overwrite_partitions, replace_partitions
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -46,3 +46,20 @@ def test_repeated_rows_survive_and_reruns_add_none(spark, tmp_path):
         replace_partitions(more, f"{tmp_path}/replaced", ["day"])
     for table in ("appended", "replaced"):
         assert spark_rows(spark.read.parquet(f"{tmp_path}/{table}").select("day", "name")) == spark_rows(rows.union(more))
+
+
+def test_overwriting_many_partitions_computes_one_figure_a_row(spark, tmp_path, monkeypatch):
+    kind, figures = type(spark.range(1)), []
+    observe = kind.observe
+
+    def counted(df, observation, *exprs):
+        figures.append(len(exprs))
+        return observe(df, observation, *exprs)
+
+    monkeypatch.setattr(kind, "observe", counted)
+    rows = spark.createDataFrame([(i, i % 7) for i in range(70)], "n int, part int")
+    overwrite_partitions(rows, str(tmp_path), range(7), "part")
+    overwrite_partitions(rows.where("part > 2"), str(tmp_path), range(6), "part")
+    assert figures == [1, 1]
+    left = spark.read.schema("n int, part int").parquet(str(tmp_path))
+    assert sorted(r.part for r in left.select("part").distinct().collect()) == [3, 4, 5, 6]
