@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from mobilog.operators.joins import measured
 from mobilog.plans.warehouse import TABLE_SCHEMAS, TABLES
 from mobilog.session import stored
-from mobilog.sources.sinks import overwrite_days, path_exists
-from mobilog.sources.tables import read_table
+from mobilog.sources.sinks import overwrite_partitions, path_exists
+from mobilog.sources.tables import parse_day, read_table
 
 # Raw inputs that hold devices; ``dt`` says which of them are kept by day.
 INPUTS = {"app_event_log": "dt", "event_trail": "dt", "device_registry": None, "active_range_snapshot": "dt"}
@@ -32,13 +32,14 @@ def erase_rows(table: DataFrame, path: str, devices: DataFrame, day: str | None
     gone = F.col("_erased").isNotNull()
     counts = marked.groupBy(F.col(day) if day else F.lit("")).agg(F.count_if(gone), F.count_if(~gone)).collect()
     kept = marked.where(~gone).select(*table.columns)
-    days = [value for value, erased, _ in counts if erased]
+    days = [parse_day(value) if day else value for value, erased, _ in counts if erased]
     if not held:
         (kept.hint("rebalance", day).write.partitionBy(day) if day else kept.write).parquet(path)
     elif days and day:
-        # Written aside first, since the days are replaced while they are read.
-        overwrite_days(stored(kept.where(F.col(day).isin(days)), "kept"), path, days, day)
+        # Spark removes the old files of these days only once all rows that stay are written.
+        overwrite_partitions(kept, path, days, day)
     elif days:
+        # Without days the folder is emptied first, so the rows are written aside.
         stored(kept, "kept").write.mode("overwrite").parquet(path)
     return sum(row[1] for row in counts), sum(row[2] for row in counts)
 

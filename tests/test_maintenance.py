@@ -74,3 +74,13 @@ def test_tables_without_days_are_erased_too(spark, tmp_path):
     assert erasure.erase_rows(table, path, table.where("deviceid = 'a'"), None) == (1, 1)
     assert erasure.erase_rows(table, path, table.where("deviceid = 'b'"), None) == (1, 0)
     assert spark.read.schema("deviceid string").parquet(path).count() == 0
+
+
+def test_rows_that_stay_are_written_once(spark, tmp_path, monkeypatch):
+    rows = [("a", dt.date(2026, 3, 1)), ("b", dt.date(2026, 3, 1)), ("a", dt.date(2026, 3, 2)), ("b", dt.date(2026, 3, 3))]
+    path = str(tmp_path / "table")
+    table = spark.createDataFrame(rows, "deviceid string, dt date")
+    table.write.partitionBy("dt").parquet(path)
+    monkeypatch.setattr(erasure, "stored", None)  # nothing is written aside
+    assert erasure.erase_rows(table, path, table.where("deviceid = 'a'")) == (2, 2)
+    assert sorted(tuple(r) for r in spark.read.schema(table.schema).parquet(path).collect()) == [rows[1], rows[3]]
