@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobilog.functions.columns import utc_date
@@ -29,11 +29,17 @@ def duplicate_audit(raw: DataFrame) -> DataFrame:
 
     Rows are equal when all columns are equal, nulls and NaNs equal to
     themselves, and properties equal as sets of key-value pairs (the map is
-    compared as its sorted entries).
+    compared as its sorted entries).  Rows are told apart by a SHA-256 digest of
+    all their values, so tasks hold and exchange digests instead of whole rows.
     """
-    key_cols = [F.array_sort(F.map_entries("properties")).alias("properties") if c == "properties" else F.col(c)
-                for c in RAW_COLUMNS]
-    groups = raw.select(*key_cols).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    def value(c: str) -> Column:
+        if c == "properties":
+            return F.array_sort(F.map_entries(c)).alias(c)
+        # Adding zero makes -0.0 equal to 0.0.
+        return (F.col(c) + F.lit(0.0)).alias(c) if c in ("latitude", "longitude") else F.col(c)
+
+    row = F.to_json(F.struct(*(value(c) for c in RAW_COLUMNS if c != "dt")))
+    groups = raw.groupBy("dt", F.unhex(F.sha2(row, 256)).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     return (groups.groupBy("dt")
             .agg(F.sum("_n").cast("long").alias("total_rows"),
                  F.count(F.lit(1)).alias("distinct_rows"),

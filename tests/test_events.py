@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mobilog.operators.events import clean_events, rejected_events, split_sessions
+from mobilog.operators.quality import duplicate_audit
 from mobilog.operators.traffic import session_summary, traffic_cube, visit_stats
 from mobilog.schemas import RAW_COLUMNS, RAW_EVENT
 
@@ -123,3 +124,13 @@ def test_visit_stats_and_cube(spark):
             for r in prov] == [(4000, 3, 2, 1.5, 2000.0)]
     assert sorted(r.grouping_id for r in cube if r.province == "P" and r.city is None
                   and r.enter_url is None and r.devicetype is None) == [5, 7]
+
+
+def test_copies_are_told_by_value_and_whole_rows_are_never_exchanged(spark):
+    rows = [raw_row(properties={"k": "v", "l": None}), raw_row(properties={"l": None, "k": "v"}), raw_row(properties={"k": "v", "l": ""}),
+            raw_row(latitude=0.0), raw_row(latitude=-0.0), raw_row(latitude=float("nan")), raw_row(latitude=float("nan")),
+            raw_row(latitude=None), raw_row(carrier=""), raw_row(), raw_row(properties={}), raw_row(properties=None)]
+    found = duplicate_audit(frame(spark, rows))
+    assert [tuple(r) for r in found.collect()] == [(DAY, 12, 9, 3, 3)]
+    exchanged = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert exchanged and not any("account" in line for line in exchanged)
