@@ -34,6 +34,18 @@ def device_bucket(col: str = "deviceid", buckets: int = 64):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def stage_batch(rows: DataFrame, path: str, key: str, batch_id: int) -> DataFrame:
+    """Store a micro-batch under (``key``, batch id), where a replay replaces it, and return it as stored.
+
+    Later steps read the files in tasks of bounded size; cached rows would come back
+    in blocks as large as the tasks that read the source.
+    """
+    spark, rows = rows.sparkSession, rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(key, BATCH_COL).parquet(path))
+    return spark.read.schema(rows.schema).parquet(path).where(F.col(BATCH_COL) == batch_id).select(*rows.columns)
+
+
 def run_staged(spark: SparkSession, stream: DataFrame, root: str, key: str,
                prepare: Callable[[DataFrame], DataFrame],
                recompute: Callable[[DataFrame], DataFrame],
@@ -48,16 +60,10 @@ def run_staged(spark: SparkSession, stream: DataFrame, root: str, key: str,
     schemas = {}
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = prepare(batch).withColumn(BATCH_COL, F.lit(batch_id).cast("long")).persist()
-        try:
-            keys = [r[0] for r in staged.select(key).distinct().collect()]
-            if not keys:
-                return
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(key, BATCH_COL).parquet(stage))
-        finally:
-            staged.unpersist()
-        schemas["stage"] = staged.schema
+        staged = stage_batch(prepare(batch), stage, key, batch_id)
+        keys = [r[0] for r in staged.select(key).distinct().collect()]
+        if not keys:
+            return
         touched = (spark.read.schema(staged.schema).parquet(stage)
                    .where(F.col(key).isin(keys)).drop(BATCH_COL))
         result = recompute(touched)
