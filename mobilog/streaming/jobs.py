@@ -26,7 +26,7 @@ from mobilog.session import checkpoint_root, scratch_path
 from mobilog.sources.sinks import overwrite_partitions, path_exists
 from mobilog.sources.tables import parse_day, read_table
 from mobilog.streaming.sources import table_stream
-from mobilog.streaming.staged import BATCH_COL, device_bucket, run_staged
+from mobilog.streaming.staged import BATCH_COL, device_bucket, run_staged, stage_batch
 from mobilog.streaming.summaries import run_summaries
 
 STAGED_EVENT = T.StructType(RAW_EVENT.fields + [T.StructField(BATCH_COL, T.LongType())])
@@ -156,21 +156,14 @@ def streaming_session_summary(spark: SparkSession, root: str, run: str | None =
         spark.createDataFrame([(d,) for d in days], "dt date").write.mode("append").parquet(closed_path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.where(is_clean()).select(*RAW_COLUMNS).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        staged = staged.persist()
-        try:
-            days = [r[0] for r in staged.select("dt").distinct().collect()]
-            if days:
-                (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("dt", BATCH_COL).parquet(stage))
-            if late := sorted(closed_days().intersection(days)):
-                (staged.where(F.col("dt").isin(late)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(f"{run}/late_rows"))
-        finally:
-            staged.unpersist()
-        if lateness_days is not None and path_exists(spark, stage):
+        staged = stage_batch(batch.where(is_clean()).select(*RAW_COLUMNS), stage, "dt", batch_id)
+        days = [r[0] for r in staged.select("dt").distinct().collect()]
+        if late := sorted(closed_days().intersection(days)):
+            (staged.where(F.col("dt").isin(late)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(f"{run}/late_rows"))
+        if lateness_days is not None:
             seen = spark.read.schema(RAW_EVENT).parquet(stage).select("dt").distinct().collect()
-            horizon = max(r[0] for r in seen)
+            horizon = max((r[0] for r in seen), default=None)
             emit([r[0] for r in seen if (horizon - r[0]).days >= lateness_days])
 
     raw = stream if stream is not None else table_stream(spark, root, "app_event_log")

@@ -58,3 +58,12 @@ def test_event_time_windows_close_after_lateness(spark):
               .where(F.col("window.end") <= F.lit(newest) - F.expr("INTERVAL 2 HOURS"))
               .select(F.col("window.start").alias("s"), "count").collect())
     assert out == {(r.s, r["count"]) for r in hourly}
+
+
+@pytest.mark.parametrize("stream_name", ["streaming_geo_enrichment", "session_summary_of_complete_stream"])
+def test_batches_are_staged_without_caching_them(spark, monkeypatch, stream_name):
+    def persist(*_):
+        raise AssertionError("cached blocks grow with the source's tasks")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    assert getattr(streaming, stream_name)(spark, data_dir("sf0.001")).count() > 0
