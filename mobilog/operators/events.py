@@ -69,16 +69,24 @@ def split_sessions(events: DataFrame, gap_ms: int = 15_000, session_col: str = "
     part, and rows with equal times always share one.  The new id is
     ``<session>-<n>`` with n counted from 0 per day.
 
-    A single session may hold a large share of a day's rows (a crawler), so
-    event rows are never ordered.  Time is cut into buckets as wide as the gap:
-    no break can fall inside one, so each bucket's first and last time say
-    where parts begin.  These summaries combine before their shuffle, a session
+    A single session may hold a large share of a day's rows (a crawler), so a
+    session's rows are never ordered in one task.  Time is cut into buckets as wide
+    as the gap: no break can fall inside one, so each bucket's first and last time
+    say where parts begin.  These summaries combine before their shuffle, a session
     has at most 86,400,000 / gap_ms of them a day, and only they are ordered.
+
+    Whole events are shuffled once, in the order of days, and the summaries of
+    later parts travel with them.  The result therefore lies together by day and can
+    be written by day as it is.
     """
     keys = ["dt", session_col, "_bucket"]
-    rows = events.withColumn("_bucket", gap_bucket(ts_col, gap_ms))
+    rows = events.withColumn("_bucket", gap_bucket(ts_col, gap_ms)).dropna(subset=keys)
     buckets = rows.groupBy(*keys).agg(F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last"))
-    return (rows.join(number_parts(buckets, session_col, gap_ms), keys)
+    later = number_parts(buckets, session_col, gap_ms).where(F.col("_part") > 0)
+    placed = (rows.withColumn("_event", F.lit(True)).unionByName(later, allowMissingColumns=True)
+              .repartitionByRange(*keys))
+    part = F.coalesce(F.max("_part").over(Window.partitionBy(*keys)), F.lit(0))
+    return (placed.withColumn("_part", part).where("_event")
             .withColumn(out_col, F.concat(F.col(session_col), F.lit("-"), F.col("_part").cast("string")))
             .select(*events.columns, out_col))
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from mobilog.plans import jobs
+from mobilog.plans import jobs, tables
+from mobilog.sources.sinks import replace_partitions
 from tests.conftest import data_dir
 
 # Jobs that only read and compute (no tables written while planning).
@@ -54,3 +55,23 @@ def test_top_pages_limit_runs_before_the_shuffle(spark):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan + final
+
+
+@pytest.mark.parametrize("name", ["enrich_event_detail"])
+def test_whole_events_are_shuffled_once_before_they_are_written(spark, monkeypatch, capsys, tmp_path, name):
+    plans = []
+
+    def spy(df, path, by, together=False):
+        (df if together else df.hint("rebalance", *by)).explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return replace_partitions(df, path, by, together)
+
+    monkeypatch.setattr(jobs, "replace_partitions", spy)
+    monkeypatch.setattr(tables, "replace_partitions", spy)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins as on a large log
+    try:
+        getattr(jobs, name)(spark, data_dir("sf0.001"), tables=str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    steps = [step for step in plans[0].split("\n\n") if ") Exchange" in step]
+    assert sum("properties" in step for step in steps) == 1
