@@ -37,8 +37,8 @@ def restate_days(spark: SparkSession, source: str, tables: str, start, end) -> l
     path, raw = f"{tables}/restated", read_table(spark, source, "app_event_log")
     within = F.col("dt").between(F.lit(parse_day(start)), F.lit(parse_day(end)))
     if not path_exists(spark, path):
-        clean = clean_events(raw).where(within)
-        clean.hint("rebalance", "dt").write.partitionBy("dt").parquet(path)
+        # Written as it is read: shuffling whole events by day costs many times what fewer files save.
+        clean_events(raw).where(within).write.partitionBy("dt").parquet(path)
     restated = by_own_day(raw, start, end)
     wanted = restated.groupBy("dt").agg(*_contents())
     stored = spark.read.schema(RAW_EVENT).parquet(path).where(within).groupBy("dt").agg(*_contents())

@@ -75,3 +75,11 @@ def test_whole_events_are_shuffled_once_before_they_are_written(spark, monkeypat
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     steps = [step for step in plans[0].split("\n\n") if ") Exchange" in step]
     assert sum("properties" in step for step in steps) == 1
+
+
+def test_restating_days_never_deals_whole_events_by_day(spark, monkeypatch, tmp_path):
+    frame, hints = type(spark.range(1)), []
+    plain = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, name, *more: hints.append((name, df.columns)) or plain(df, name, *more))
+    jobs.restate_days_with_late_events(spark, data_dir("sf0.001"), tables=str(tmp_path)).collect()
+    assert not [columns for name, columns in hints if "properties" in columns]
