@@ -57,7 +57,7 @@ def test_top_pages_limit_runs_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan + final
 
 
-@pytest.mark.parametrize("name", ["split_event_sessions", "enrich_event_detail"])
+@pytest.mark.parametrize("name", ["split_event_sessions", "enrich_event_detail", "enrich_event_detail_without_dimension"])
 def test_whole_events_are_shuffled_once_before_they_are_written(spark, monkeypatch, capsys, tmp_path, name):
     plans = []
 
