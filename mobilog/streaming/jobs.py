@@ -97,12 +97,13 @@ def streaming_event_type_counts(spark: SparkSession, root: str, run: str | None
 def streaming_session_split(spark: SparkSession, root: str, run: str | None = None, stream=None, gap_ms: int = 15_000) -> DataFrame:
     """Clean rows with re-cut session ids.
 
-    Rows are appended as they come.  The state holds the first and last time of
+    Rows are appended as they come, in no order and not by day, so a task holds none
+    of them however much it reads.  The state holds the first and last time of
     every stretch of a session as long as the gap, and these say where parts begin.
     """
     run = run or scratch_path(spark, "stream-split")
     clean = _clean_stream(spark, root, stream)
-    rows = (clean.writeStream.format("parquet").partitionBy("dt").option("path", f"{run}/rows")
+    rows = (clean.writeStream.format("parquet").option("path", f"{run}/rows")
             .option("checkpointLocation", f"{run}/checkpoint-rows").trigger(availableNow=True).start())
     _await(rows)
     buckets = run_summaries(clean.withColumn("_bucket", gap_bucket("timestamp", gap_ms)), run, ["dt", "sessionid", "_bucket"],

@@ -67,3 +67,9 @@ def test_batches_are_staged_without_caching_them(spark, monkeypatch, stream_name
 
     monkeypatch.setattr(type(spark.range(1)), "persist", persist)
     assert getattr(streaming, stream_name)(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_split_stages_events_without_sorting_them(spark, tmp_path):
+    # Files by day would make every task sort all the events that it reads.
+    streaming.streaming_session_split(spark, data_dir("sf0.001"), run=str(tmp_path))
+    assert list(tmp_path.glob("rows/*.parquet")) and not list(tmp_path.glob("rows/dt=*"))
