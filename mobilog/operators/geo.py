@@ -153,17 +153,23 @@ def enrich_geo(events: DataFrame, dim: DataFrame | None, replies: DataFrame,
 
 
 def resolve_geo_misses(events: DataFrame, dim: DataFrame, replies: DataFrame,
-                       unknown: str = UNKNOWN_PLACE) -> DataFrame:
-    """Distinct usable rounded points whose cell is not in the dimension, named from replies."""
+                       unknown: str = UNKNOWN_PLACE, resolved_only: bool = False) -> DataFrame:
+    """Distinct usable rounded points whose cell is not in the dimension, named from replies.
+
+    With ``resolved_only`` points without a reply are left out before any other step, so
+    only the few that can join the dimension are compared and get a cell.
+    """
+    answers = reply_names(replies)
     pts = (events.where(valid_point())
-           .select(round6("latitude").alias("latitude"), round6("longitude").alias("longitude"))
-           .distinct())
-    pts = assign_geo_cells(pts, out="_cell")
+           .select(round6("latitude").alias("latitude"), round6("longitude").alias("longitude")))
+    if resolved_only:
+        replied = measured(answers.select("_r_lat", "_r_lon"))[0]
+        pts = pts.join(replied, (F.col("latitude") == F.col("_r_lat")) & (F.col("longitude") == F.col("_r_lon")), "left_semi")
+    pts = assign_geo_cells(pts.distinct(), out="_cell")
     cells = dim.where(F.col("geohash5").isNotNull()).select(F.col("geohash5").alias("_cell")).distinct()
     # Spark moves an anti join below the step that computes the cells and then
     # computes shared parts of them over and over; an outer join stays above it.
     miss = pts.join(measured(cells.withColumn("_held", F.lit(True)))[0], "_cell", "left").where(F.col("_held").isNull())
-    answers = reply_names(replies)
     out = miss.join(answers, (miss["latitude"] == answers["_r_lat"]) & (miss["longitude"] == answers["_r_lon"]), "left")
     hit = F.col("r_province").isNotNull()
     return out.select(

@@ -142,7 +142,7 @@ def run_days(wh: Warehouse, days, on_stage_written: Hook | None = None) -> None:
     areas = wh.areas()
     overwrite_days(enrich_geo(wh.read("split", days), areas, replies), wh.path("detail"), days)
     # Store each newly resolved point once; failed lookups are never stored.
-    added = new_dimension_rows(dim, resolve_geo_misses(wh.read("washed", days), dim, replies))
+    added = new_dimension_rows(dim, resolve_geo_misses(wh.read("washed", days), dim, replies, resolved_only=True))
     added.write.mode("append").parquet(wh.path("geo_dimension"))
     hook("detail", days)
     overwrite_days(session_summary(wh.read("detail", days)), wh.path("sessions"), days)

@@ -59,6 +59,15 @@ def test_dimension_and_enrichment(spark):
     assert grow_geo_dimension(grown, misses).count() == grown.count()
 
 
+def test_points_without_a_reply_are_left_out_first(spark):
+    replies = spark.createDataFrame([(42.6, -5.6, "X", "Y", "Z"), (39.9042, 116.4074, "P", "C", "D1"), (0.0, 0.0, None, None, None)], GEO_REPLY)
+    ev = _events(spark, [(39.9042, 116.4074), (42.6, -5.6), (42.6000001, -5.6), (0.0, 0.0), (7.0, 8.0), (None, 1.0)])
+    dim = build_geo_dimension(_areas(spark))
+    few = resolve_geo_misses(ev, dim, replies, resolved_only=True)
+    assert few.collect() == resolve_geo_misses(ev, dim, replies).where("resolved").collect()
+    assert [r.latitude for r in few.collect()] == [42.6]
+
+
 def test_large_reply_tables_take_the_shuffle_path(spark, monkeypatch):
     from mobilog.operators import joins
     from mobilog.plans import jobs
